@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions import month_name, year_field
 from parcelstar.operators.stats import exact_median
+from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES as _CTES
 from parcelstar.plans.snapshot import cleaned_records
 from parcelstar.sources.tables import property_records
 
@@ -202,3 +203,84 @@ def stratified_sample(snapshot: DataFrame, fraction: float = 0.01, seed: int = 1
 def stratified_sample_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of current properties, stratified by state."""
     return stratified_sample(_snapshot(spark, tables_dir)).select("id", "state")
+
+
+# ---------------------------------------------------------------- DuckDB statements (tests)
+
+_DATED = _CTES + ", _dated AS (SELECT * FROM clean_snapshot WHERE sale_ts IS NOT NULL)\n"
+
+SALES_BY_STATE_QUARTER_SQL = _DATED + """
+SELECT state, year(sale_ts)::INT AS year, quarter(sale_ts)::INT AS quarter, count(*) AS sales,
+  count(*) FILTER (WHERE lastSalePrice > 0) AS priced_sales, sum(lastSalePrice) AS total_price,
+  sum(lastSalePrice) / nullif(count(*) FILTER (WHERE lastSalePrice > 0), 0) AS avg_price
+FROM _dated GROUP BY ALL"""
+
+SALES_BY_MONTH_SQL = _DATED + """
+SELECT year(sale_ts)::INT AS year, month(sale_ts)::INT AS month, monthname(sale_ts) AS monthName,
+  count(*) AS sales, count(*) FILTER (WHERE lastSalePrice > 0) AS priced,
+  median(lastSalePrice) FILTER (WHERE lastSalePrice > 0) AS median_price
+FROM _dated GROUP BY ALL"""
+
+PRICE_PER_SQFT_BY_CITY_SQL = _CTES + """
+SELECT state, city, count(*) AS sales, median(lastSalePrice / squareFootage) AS median_ppsf,
+  avg(lastSalePrice / squareFootage) AS mean_ppsf
+FROM clean_snapshot WHERE lastSalePrice > 0 AND squareFootage > 0 GROUP BY ALL"""
+
+ASSESSMENT_GROWTH_BY_COUNTY_SQL = _CTES + """
+, r AS (SELECT state, county, taxAssessment['2021'].value AS v21, taxAssessment['2023'].value AS v23 FROM clean_snapshot)
+SELECT state, county, count(*) AS properties, sum(v21) AS value_2021, sum(v23) AS value_2023,
+  sum(v23) / sum(v21) - 1 AS growth
+FROM r WHERE v21 > 0 AND v23 > 0 GROUP BY ALL"""
+
+_TAX_LONG = _CTES + """
+, t AS (SELECT id, state, taxAssessment, propertyTaxes,
+    unnest(list_distinct(list_concat(coalesce(map_keys(taxAssessment), []), coalesce(map_keys(propertyTaxes), [])))) AS k
+  FROM clean_snapshot)
+, tax_long AS (SELECT id, state, TRY_CAST(k AS INT) AS year, taxAssessment[k].value AS assessed_value,
+    propertyTaxes[k].total AS tax_total FROM t)
+"""
+TAX_HISTORY_LONG_SQL = _TAX_LONG + "SELECT id, year, assessed_value, tax_total FROM tax_long"
+EFFECTIVE_TAX_RATE_BY_STATE_SQL = _TAX_LONG + """
+SELECT state, year, count(*) AS properties, sum(assessed_value) AS assessed, sum(tax_total) AS taxes,
+  sum(tax_total) / sum(assessed_value) AS rate
+FROM tax_long WHERE assessed_value > 0 AND tax_total IS NOT NULL GROUP BY ALL"""
+
+TOP_OWNERS_SQL = _CTES + """
+, c AS (SELECT ownerName AS owner, count(*) AS properties FROM clean_snapshot WHERE ownerName IS NOT NULL GROUP BY ALL)
+SELECT row_number() OVER (ORDER BY properties DESC, owner)::INT AS rank, owner, properties,
+  properties / (SELECT count(*) FROM clean_snapshot) AS share
+FROM c ORDER BY properties DESC, owner LIMIT 100"""
+
+OWNER_CONCENTRATION_BY_ZIP_SQL = _CTES + """
+, c AS (SELECT zipCode, ownerName, count(*) AS n FROM clean_snapshot WHERE zipCode IS NOT NULL GROUP BY ALL)
+, t AS (SELECT zipCode, ownerName, n, row_number() OVER (PARTITION BY zipCode ORDER BY n DESC, ownerName) AS r
+  FROM c WHERE ownerName IS NOT NULL)
+SELECT z.zipCode, z.properties, z.owners, t.ownerName AS top_owner, coalesce(t.n / z.properties, 0.0) AS top_share
+FROM (SELECT zipCode, sum(n) AS properties, count(ownerName) AS owners FROM c GROUP BY ALL) z
+LEFT JOIN t ON t.zipCode = z.zipCode AND t.r = 1"""
+
+OWNER_OCCUPANCY_BY_COUNTY_SQL = _CTES + """
+SELECT state, county, count(*) AS properties, count(*) FILTER (WHERE ownerOccupied) AS occupied,
+  count(*) FILTER (WHERE ownerOccupied) / count(*) AS rate
+FROM clean_snapshot GROUP BY ALL"""
+
+PROPERTY_TYPE_MIX_BY_STATE_SQL = _CTES + """
+SELECT state, propertyType, count(*) AS properties,
+  count(*) / sum(count(*)) OVER (PARTITION BY state) AS share
+FROM clean_snapshot GROUP BY state, propertyType"""
+
+ASSESSMENT_TO_SALE_RATIO_SQL = _DATED + """
+, r AS (SELECT state, taxAssessment[CAST(year(sale_ts) AS VARCHAR)].value / lastSalePrice AS ratio
+  FROM _dated WHERE year(sale_ts) BETWEEN 2021 AND 2023 AND lastSalePrice > 0
+    AND taxAssessment[CAST(year(sale_ts) AS VARCHAR)].value IS NOT NULL)
+SELECT state, count(*) AS sales, median(ratio) AS median_ratio FROM r GROUP BY ALL"""
+
+SALES_ROLLUP_SQL = _DATED + """
+SELECT CASE grouping(state, county) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+  state, county, count(*) AS sales, sum(lastSalePrice) AS total_price
+FROM _dated GROUP BY ROLLUP (state, county)"""
+
+TOP_PRICED_PER_STATE_SQL = _CTES + """
+SELECT state, rank, id, lastSalePrice, city FROM (
+  SELECT state, row_number() OVER (PARTITION BY state ORDER BY lastSalePrice DESC, id)::INT AS rank, id,
+    lastSalePrice, city FROM clean_snapshot WHERE lastSalePrice > 0) WHERE rank <= 10"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.functions import calendar_parts, md5_key, year_field
 from parcelstar.operators import attach_key, build_dimension
-from parcelstar.plans.snapshot import cleaned_records
+from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES, cleaned_records
 from parcelstar.sources.tables import property_records
 from parcelstar.sources.warehouse import Warehouse
 
@@ -227,3 +227,51 @@ def star_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.default(spark, "star_compact")
     release = publish_star(star, wh, label="star_compact")
     return wh.read("fact_table", release)
+
+
+# ---------------------------------------------------------------- DuckDB statements (tests)
+
+_DATED_CTES = CLEAN_SNAPSHOT_CTES + """, _dated AS (SELECT * FROM clean_snapshot WHERE sale_ts IS NOT NULL)
+, features_dim AS (SELECT features, propertyType, zoning, row_number() OVER (ORDER BY min(src_ord))::INT AS features_id FROM _dated GROUP BY ALL)
+, legal_dim AS (SELECT legalDescription, subdivision, row_number() OVER (ORDER BY min(src_ord))::INT AS legal_id FROM _dated GROUP BY ALL)
+, location_dim AS (SELECT county, zipCode, formattedAddress, state, city, row_number() OVER (ORDER BY min(src_ord))::INT AS location_id FROM _dated GROUP BY ALL)
+, date_keys AS (SELECT sale_ts, row_number() OVER (ORDER BY min(src_ord))::INT AS date_id FROM _dated GROUP BY ALL)
+, owner_keys AS (SELECT ownerName, ownerOccupied, row_number() OVER (ORDER BY min(src_ord))::INT AS owner_id FROM _dated GROUP BY ALL)
+"""
+
+DIM_FEATURES_SQL = _DATED_CTES + "SELECT * FROM features_dim"
+DIM_LEGAL_SQL = _DATED_CTES + "SELECT * FROM legal_dim"
+DIM_LOCATION_SQL = _DATED_CTES + "SELECT * FROM location_dim"
+DIM_DATE_SQL = _DATED_CTES + """SELECT CAST(sale_ts AS DATE) AS lastSaleDate, year(sale_ts)::INT AS year,
+  month(sale_ts)::INT AS month, monthname(sale_ts) AS monthName, quarter(sale_ts)::INT AS quarter, date_id FROM date_keys"""
+DIM_OWNER_SQL = _DATED_CTES + """SELECT ownerName, CASE WHEN ownerOccupied THEN 1.0 ELSE 0.0 END AS ownerOccupied, owner_id
+  FROM owner_keys"""
+LOOKUP_OWNER_SQL = _DATED_CTES + """SELECT d.id, o.owner_id FROM _dated d JOIN owner_keys o
+  ON d.ownerName IS NOT DISTINCT FROM o.ownerName AND d.ownerOccupied = o.ownerOccupied"""
+STAR_FULL_FACT_SQL = _DATED_CTES + """SELECT ('0x' || substr(md5(d.id), 1, 15))::BIGINT AS id, dk.date_id, o.owner_id,
+  f.features_id, l.location_id, d.bedrooms, d.squareFootage,
+  d.taxAssessment['2021'].value AS taxAssessment2021_Values, d.propertyTaxes['2021'].total AS propertyTaxes2021_Total,
+  d.taxAssessment['2022'].value AS taxAssessment2022_Values, d.propertyTaxes['2022'].total AS propertyTaxes2022_Total,
+  d.taxAssessment['2023'].value AS taxAssessment2023_Values, d.propertyTaxes['2023'].total AS propertyTaxes2023_Total,
+  d.bathrooms, d.lotSize, d.lastSalePrice, d.longitude, d.latitude, lg.legal_id
+FROM _dated d
+JOIN date_keys dk ON d.sale_ts = dk.sale_ts
+JOIN owner_keys o ON d.ownerName IS NOT DISTINCT FROM o.ownerName AND d.ownerOccupied = o.ownerOccupied
+JOIN features_dim f ON d.features = f.features AND d.propertyType = f.propertyType AND d.zoning = f.zoning
+JOIN location_dim l ON d.county = l.county AND d.zipCode IS NOT DISTINCT FROM l.zipCode
+  AND d.formattedAddress = l.formattedAddress AND d.state = l.state AND d.city = l.city
+JOIN legal_dim lg ON d.legalDescription = lg.legalDescription AND d.subdivision = lg.subdivision"""
+
+_ALL_CTES = CLEAN_SNAPSHOT_CTES + """
+, c_features AS (SELECT features, propertyType, zoning, row_number() OVER (ORDER BY min(src_ord))::INT AS feature_id FROM clean_snapshot GROUP BY ALL)
+, c_location AS (SELECT county, zipCode, formattedAddress, state, city, row_number() OVER (ORDER BY min(src_ord))::INT AS location_id FROM clean_snapshot GROUP BY ALL)
+, c_date AS (SELECT sale_ts, row_number() OVER (ORDER BY min(src_ord))::INT AS date_id FROM clean_snapshot GROUP BY ALL)
+"""
+STAR_COMPACT_FACT_SQL = _ALL_CTES + """SELECT ('0x' || substr(md5(d.id), 1, 15))::BIGINT AS id, dk.date_id, f.feature_id,
+  l.location_id, d.bedrooms, d.squareFootage, d.bathrooms, d.lotSize, d.lastSalePrice,
+  CAST(d.sale_ts AS DATE) AS lastSaleDate, d.longitude, d.latitude
+FROM clean_snapshot d
+JOIN c_date dk ON d.sale_ts IS NOT DISTINCT FROM dk.sale_ts
+JOIN c_features f ON d.features = f.features AND d.propertyType = f.propertyType AND d.zoning = f.zoning
+JOIN c_location l ON d.county = l.county AND d.zipCode IS NOT DISTINCT FROM l.zipCode
+  AND d.formattedAddress = l.formattedAddress AND d.state = l.state AND d.city = l.city"""
