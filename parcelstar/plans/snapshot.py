@@ -38,12 +38,13 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """Latest delivery per id with its ``src_ord`` (all raw columns kept, nothing cleaned)."""
-    latest = latest_per_key(records, "id", SOURCE_ORDER)
+def current_records(records: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
+    """Latest delivery per id with its ``src_ord`` (all raw columns kept, nothing cleaned).
+    ``order`` is the source order; it must be unique per distinct row."""
+    latest = latest_per_key(records, "id", order)
     # Number a narrow (id, order) frame and join it back on id: the wide rows are already
     # hash-partitioned and sorted by id after the aggregate, so they are not shuffled again.
-    ords = dense_index(latest, SOURCE_ORDER, "src_ord", carry=["id"]).select("id", "src_ord")
+    ords = dense_index(latest, order, "src_ord", carry=["id"]).select("id", "src_ord")
     return latest.join(ords, "id")
 
 
@@ -60,8 +61,8 @@ def clean(current: DataFrame) -> DataFrame:
     })
 
 
-def cleaned_records(records: DataFrame) -> DataFrame:
-    return clean(current_records(records))
+def cleaned_records(records: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
+    return clean(current_records(records, order))
 
 
 def snapshot_from_records(records: DataFrame) -> DataFrame:
