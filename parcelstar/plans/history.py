@@ -204,7 +204,8 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     deleted = loc.join(zips, "zipCode", "left_semi").select("location_id")
     kept_loc = loc.join(deleted, "location_id", "left_anti")
     fact = star.fact.join(deleted, "location_id", "left_anti")
-    pruned = Star({**star.keyed_dims, "location_dim": kept_loc}, star.spec, fact, star.rows, star.extra)
+    dims = {n: star.keyed_dims[n] for n in star.spec}
+    pruned = Star({**dims, "location_dim": kept_loc}, star.spec, fact, star.rows, star.extra)
     wh = Warehouse.default(spark, "star_cascade")
     release = wh.begin()
     wh.write(release, "location_dim", pruned.dimension("location_dim"))

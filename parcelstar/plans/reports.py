@@ -18,7 +18,8 @@ from parcelstar.sources.tables import property_records
 
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaned_records(property_records(spark, tables_dir))
+    """Current cleaned records without ``src_ord``: reports assign no keys."""
+    return cleaned_records(property_records(spark, tables_dir), with_src_ord=False)
 
 
 def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:

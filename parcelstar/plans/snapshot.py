@@ -38,10 +38,13 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def current_records(records: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
+def current_records(records: DataFrame, order: list[str] = SOURCE_ORDER, with_src_ord: bool = True) -> DataFrame:
     """Latest delivery per id with its ``src_ord`` (all raw columns kept, nothing cleaned).
-    ``order`` is the source order; it must be unique per distinct row."""
+    ``order`` is the source order; it must be unique per distinct row. Reports that never
+    assign keys skip the global numbering (``with_src_ord=False``)."""
     latest = latest_per_key(records, "id", order)
+    if not with_src_ord:
+        return latest
     # Number a narrow (id, order) frame and join it back on id: the wide rows are already
     # hash-partitioned and sorted by id after the aggregate, so they are not shuffled again.
     ords = dense_index(latest, order, "src_ord", carry=["id"]).select("id", "src_ord")
@@ -61,8 +64,8 @@ def clean(current: DataFrame) -> DataFrame:
     })
 
 
-def cleaned_records(records: DataFrame, order: list[str] = SOURCE_ORDER) -> DataFrame:
-    return clean(current_records(records, order))
+def cleaned_records(records: DataFrame, order: list[str] = SOURCE_ORDER, with_src_ord: bool = True) -> DataFrame:
+    return clean(current_records(records, order, with_src_ord))
 
 
 def snapshot_from_records(records: DataFrame) -> DataFrame:

@@ -80,14 +80,21 @@ def dimension_output(name: str, keyed: DataFrame, key: str) -> DataFrame:
 
 @dataclass
 class Star:
-    """Internally keyed dimensions (natural key + surrogate key) and the fact."""
+    """Internally keyed dimensions (natural key + surrogate key) and the fact. ``fact`` may be
+    given as a function of (rows, keyed dimensions, spec), built when first read."""
 
     keyed_dims: dict[str, DataFrame]
     spec: dict[str, tuple[list[str], str]]
-    fact: DataFrame
+    fact_source: object
     rows: DataFrame
     extra: dict = field(default_factory=dict)
 
+    @property
+    def fact(self) -> DataFrame:
+        if callable(self.fact_source):
+            self.fact_source = self.fact_source(self.rows, self.keyed_dims, self.spec)
+        return self.fact_source
+
     def dimension(self, name: str) -> DataFrame:
         return dimension_output(name, self.keyed_dims[name], self.spec[name][1])
 
@@ -97,8 +104,24 @@ class Star:
         return out
 
 
+class KeyedDimensions(dict):
+    """Dimensions built on first use, so a job that needs one dimension builds only that one."""
+
+    def __init__(self, rows: DataFrame, spec):
+        super().__init__()
+        self._rows, self._spec = rows, spec
+
+    def __missing__(self, name: str) -> DataFrame:
+        nk, key = self._spec[name]
+        self[name] = build_dimension(self._rows, nk, key)
+        return self[name]
+
+    def items(self):
+        return [(name, self[name]) for name in self._spec]
+
+
 def keyed_dimensions(rows: DataFrame, spec) -> dict[str, DataFrame]:
-    return {name: build_dimension(rows, nk, key) for name, (nk, key) in spec.items()}
+    return KeyedDimensions(rows, spec)
 
 
 def attach_all(rows: DataFrame, keyed: dict[str, DataFrame], spec) -> DataFrame:
@@ -116,15 +139,13 @@ def build_full_star(cleaned: DataFrame) -> Star:
     """Full star over cleaned current records (undated records are dropped first)."""
     rows = dated_rows(cleaned)
     keyed = keyed_dimensions(rows, FULL_DIMENSIONS)
-    return Star(keyed, FULL_DIMENSIONS, _full_fact(rows, keyed, FULL_DIMENSIONS), rows,
-                {"fact_builder": _full_fact, "profile": "full"})
+    return Star(keyed, FULL_DIMENSIONS, _full_fact, rows, {"fact_builder": _full_fact, "profile": "full"})
 
 
 def build_compact_star(cleaned: DataFrame) -> Star:
     """Compact star over all cleaned current records, dated or not."""
     keyed = keyed_dimensions(cleaned, COMPACT_DIMENSIONS)
-    return Star(keyed, COMPACT_DIMENSIONS, _compact_fact(cleaned, keyed, COMPACT_DIMENSIONS), cleaned,
-                {"fact_builder": _compact_fact, "profile": "compact"})
+    return Star(keyed, COMPACT_DIMENSIONS, _compact_fact, cleaned, {"fact_builder": _compact_fact, "profile": "compact"})
 
 
 def full_star(spark: SparkSession, tables_dir: str) -> Star:
@@ -187,8 +208,7 @@ def publish_star(star: Star, warehouse: Warehouse, label: str, check: bool = Tru
         release = warehouse.begin()
         stored = {name: warehouse.write(release, f"_keyed/{name}", df)
                   for name, df in star.keyed_dims.items()}
-        stored_star = Star(stored, star.spec, star.extra.get("fact_builder", _full_fact)(rows, stored, star.spec),
-                           rows, star.extra)
+        stored_star = Star(stored, star.spec, star.extra.get("fact_builder", _full_fact), rows, star.extra)
         for name in star.spec:
             warehouse.write(release, name, stored_star.dimension(name))
         fact = warehouse.write(release, "fact_table", stored_star.fact)
