@@ -24,6 +24,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return None

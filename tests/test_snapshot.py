@@ -7,8 +7,12 @@ from tests.oracle import assert_same, duck
 def test_clean_snapshot_matches_sql(spark, sf001):
     got = snapshot.clean_snapshot(spark, sf001)
     want = duck(sf001, snapshot.CLEAN_SNAPSHOT_SQL)
-    cols = [c for c in got.columns if c not in ("taxAssessment", "propertyTaxes")]
-    assert_same(got.select(*cols), want, cols)
+    assert_same(got, want)
+
+
+def test_clean_snapshot_odd_rows(spark, data_root):
+    odd = f"{data_root}/odd"
+    assert_same(snapshot.clean_snapshot(spark, odd), duck(odd, snapshot.CLEAN_SNAPSHOT_SQL))
 
 
 def test_clean_snapshot_one_row_per_id(spark, sf01):
