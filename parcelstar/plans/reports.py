@@ -14,16 +14,22 @@ from parcelstar.functions import month_name, year_field
 from parcelstar.operators.stats import exact_median
 from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES as _CTES
 from parcelstar.plans.snapshot import cleaned_records
-from parcelstar.sources.tables import property_records
+from parcelstar.sources.tables import SOURCE_ORDER, property_records
 
 
-def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current cleaned records without ``src_ord``: reports assign no keys."""
-    return cleaned_records(property_records(spark, tables_dir), with_src_ord=False)
+def _snapshot(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current cleaned records without ``src_ord`` (reports assign no keys). ``columns``
+    projects the feed before the latest-delivery shuffle, so only those columns are read
+    from the files and moved."""
+    records = property_records(spark, tables_dir)
+    if columns is not None:
+        records = records.select(*dict.fromkeys(["id", *SOURCE_ORDER, *columns]))
+    return cleaned_records(records, with_src_ord=False)
 
 
-def _dated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _snapshot(spark, tables_dir).where(F.col("sale_ts").isNotNull())
+def _dated(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    cols = None if columns is None else ["lastSaleDate", *columns]
+    return _snapshot(spark, tables_dir, cols).where(F.col("sale_ts").isNotNull())
 
 
 def sales_by_state_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +38,7 @@ def sales_by_state_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     Equivalent to joining the full star's fact to its location and date dimensions; computed
     from the dated current records directly, which is the same rows without two joins.
     """
-    rows = _dated(spark, tables_dir).select(
+    rows = _dated(spark, tables_dir, ["state", "lastSalePrice"]).select(
         "state", F.year(F.to_date("sale_ts")).alias("year"), F.quarter(F.to_date("sale_ts")).alias("quarter"),
         "lastSalePrice")
     agg = rows.groupBy("state", "year", "quarter").agg(
@@ -45,7 +51,7 @@ def sales_by_state_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly sales counts and median price of priced sales (seasonality)."""
-    rows = _dated(spark, tables_dir).select(
+    rows = _dated(spark, tables_dir, ["lastSalePrice"]).select(
         F.year(F.to_date("sale_ts")).alias("year"), F.month(F.to_date("sale_ts")).alias("month"),
         "lastSalePrice")
     counts = rows.groupBy("year", "month").agg(
@@ -60,7 +66,7 @@ def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_per_sqft_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and mean sale price per square foot per (state, city)."""
-    rows = _snapshot(spark, tables_dir).where((F.col("lastSalePrice") > 0) & (F.col("squareFootage") > 0)) \
+    rows = _snapshot(spark, tables_dir, ["state", "city", "lastSalePrice", "squareFootage"]).where((F.col("lastSalePrice") > 0) & (F.col("squareFootage") > 0)) \
         .select("state", "city", (F.col("lastSalePrice") / F.col("squareFootage")).alias("ppsf"))
     stats = rows.groupBy("state", "city").agg(F.count(F.lit(1)).alias("sales"), F.avg("ppsf").alias("mean_ppsf"))
     med = exact_median(rows, ["state", "city"], "ppsf", "median_ppsf")
@@ -71,7 +77,7 @@ def assessment_growth_by_county(spark: SparkSession, tables_dir: str) -> DataFra
     """Growth of assessed value 2021 → 2023 per county, over properties assessed in both."""
     v21 = year_field("taxAssessment", "2021", "value")
     v23 = year_field("taxAssessment", "2023", "value")
-    rows = _snapshot(spark, tables_dir).select("state", "county", v21.alias("v21"), v23.alias("v23")) \
+    rows = _snapshot(spark, tables_dir, ["state", "county", "taxAssessment"]).select("state", "county", v21.alias("v21"), v23.alias("v23")) \
         .where((F.col("v21") > 0) & (F.col("v23") > 0))
     return rows.groupBy("state", "county").agg(
         F.count(F.lit(1)).alias("properties"), F.sum("v21").alias("value_2021"),
@@ -92,12 +98,12 @@ def tax_history_rows(snapshot: DataFrame) -> DataFrame:
 
 def tax_history_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-keyed tax maps of current records flattened to one row per property and year."""
-    return tax_history_rows(_snapshot(spark, tables_dir)).drop("state")
+    return tax_history_rows(_snapshot(spark, tables_dir, ["state", "taxAssessment", "propertyTaxes"])).drop("state")
 
 
 def effective_tax_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxes billed over assessed value per state and tax year."""
-    rows = tax_history_rows(_snapshot(spark, tables_dir)) \
+    rows = tax_history_rows(_snapshot(spark, tables_dir, ["state", "taxAssessment", "propertyTaxes"])) \
         .where((F.col("assessed_value") > 0) & F.col("tax_total").isNotNull())
     return rows.groupBy("state", "year").agg(
         F.count(F.lit(1)).alias("properties"), F.sum("assessed_value").alias("assessed"),
@@ -106,7 +112,7 @@ def effective_tax_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_owners(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFrame:
     """The owners holding the most current properties and their share of all properties."""
-    snap = _snapshot(spark, tables_dir)
+    snap = _snapshot(spark, tables_dir, ["owner"])
     total = snap.agg(F.count(F.lit(1)).alias("_total"))
     counts = snap.where(F.col("ownerName").isNotNull()).groupBy(F.col("ownerName").alias("owner")) \
         .agg(F.count(F.lit(1)).alias("properties"))
@@ -120,7 +126,7 @@ def top_owners(spark: SparkSession, tables_dir: str, limit: int = 100) -> DataFr
 
 def owner_concentration_by_zip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ZIP code: properties, distinct owners, the largest owner and its share."""
-    rows = _snapshot(spark, tables_dir).where(F.col("zipCode").isNotNull()).select("zipCode", "ownerName")
+    rows = _snapshot(spark, tables_dir, ["zipCode", "owner"]).where(F.col("zipCode").isNotNull()).select("zipCode", "ownerName")
     per_owner = rows.groupBy("zipCode", "ownerName").agg(F.count(F.lit(1)).alias("n"))
     per_zip = per_owner.groupBy("zipCode").agg(
         F.sum("n").alias("properties"),
@@ -137,7 +143,7 @@ def owner_concentration_by_zip(spark: SparkSession, tables_dir: str) -> DataFram
 
 def owner_occupancy_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of current properties that are owner-occupied, per (state, county)."""
-    return _snapshot(spark, tables_dir).groupBy("state", "county").agg(
+    return _snapshot(spark, tables_dir, ["state", "county", "ownerOccupied"]).groupBy("state", "county").agg(
         F.count(F.lit(1)).alias("properties"),
         F.count(F.when(F.col("ownerOccupied"), 1)).alias("occupied")) \
         .withColumn("rate", F.col("occupied") / F.col("properties"))
@@ -145,7 +151,7 @@ def owner_occupancy_by_county(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def property_type_mix_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of each property type within each state."""
-    counts = _snapshot(spark, tables_dir).groupBy("state", "propertyType").agg(
+    counts = _snapshot(spark, tables_dir, ["state", "propertyType"]).groupBy("state", "propertyType").agg(
         F.count(F.lit(1)).alias("properties"))
     # The window runs over the aggregated counts (one row per state and type), not raw rows.
     return counts.withColumn("share", F.col("properties") / F.sum("properties").over(Window.partitionBy("state")))
@@ -154,7 +160,7 @@ def property_type_mix_by_state(spark: SparkSession, tables_dir: str) -> DataFram
 def assessment_to_sale_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median of assessed value over sale price per state for sales in 2021-2023, using the
     assessment of the sale year."""
-    snap = _snapshot(spark, tables_dir).where(F.col("sale_ts").isNotNull())
+    snap = _snapshot(spark, tables_dir, ["state", "lastSaleDate", "lastSalePrice", "taxAssessment"]).where(F.col("sale_ts").isNotNull())
     y = F.year(F.to_date("sale_ts"))
     rows = snap.select("state", y.alias("sale_year"), "lastSalePrice",
                        year_field("taxAssessment", y.cast("string"), "value").alias("assessed")) \
@@ -166,7 +172,7 @@ def assessment_to_sale_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales totals rolled up county → state → grand total in one table."""
-    rows = _dated(spark, tables_dir)
+    rows = _dated(spark, tables_dir, ["state", "county", "lastSalePrice"])
     agg = rows.rollup("state", "county").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("lastSalePrice").alias("total_price"),
         F.grouping_id().alias("_gid"))
@@ -176,7 +182,7 @@ def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_priced_per_state(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` highest-priced current sales per state (ties by id)."""
-    rows = _snapshot(spark, tables_dir).where(F.col("lastSalePrice") > 0) \
+    rows = _snapshot(spark, tables_dir, ["state", "lastSalePrice", "city"]).where(F.col("lastSalePrice") > 0) \
         .select("state", "id", "lastSalePrice", "city")
     # row_number with a rank filter lets Spark keep a per-partition top-k before the shuffle.
     w = Window.partitionBy("state").orderBy(F.col("lastSalePrice").desc(), F.col("id").asc())
@@ -187,7 +193,7 @@ def top_priced_per_state(spark: SparkSession, tables_dir: str, k: int = 10) -> D
 def approx_price_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of priced sales per state (mergeable
     quantile sketch, bounded memory per group), with the exact count."""
-    rows = _snapshot(spark, tables_dir).where(F.col("lastSalePrice") > 0)
+    rows = _snapshot(spark, tables_dir, ["state", "lastSalePrice"]).where(F.col("lastSalePrice") > 0)
     q = F.percentile_approx("lastSalePrice", [0.1, 0.5, 0.9], 10000)
     return rows.groupBy("state").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "state", "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
@@ -203,7 +209,7 @@ def stratified_sample(snapshot: DataFrame, fraction: float = 0.01, seed: int = 1
 
 def stratified_sample_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of current properties, stratified by state."""
-    return stratified_sample(_snapshot(spark, tables_dir)).select("id", "state")
+    return stratified_sample(_snapshot(spark, tables_dir, ["state"])).select("id", "state")
 
 
 # ---------------------------------------------------------------- DuckDB statements (tests)

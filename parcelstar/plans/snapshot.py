@@ -53,15 +53,17 @@ def current_records(records: DataFrame, order: list[str] = SOURCE_ORDER, with_sr
 
 def clean(current: DataFrame) -> DataFrame:
     """Cleaned columns of current records. Raw ``lastSaleDate``, ``owner`` and the landing
-    columns are kept next to the cleaned ones for reports that need them."""
-    fills = {c: F.coalesce(F.col(c), F.lit(v)) for c, v in FILL_VALUES.items()}
-    return current.withColumns({
-        "sale_ts": parse_sale_ts("lastSaleDate"),
-        "ownerName": first_owner("owner"),
-        "ownerOccupied": F.coalesce(F.col("ownerOccupied"), F.lit(False)),
-        "features": canonical_features("features"),
-        **fills,
-    })
+    columns are kept next to the cleaned ones for reports that need them. Only the columns
+    present are cleaned, so a job may project the feed to what it reads before the shuffle."""
+    have = set(current.columns)
+    derived = {
+        "sale_ts": ("lastSaleDate", lambda: parse_sale_ts("lastSaleDate")),
+        "ownerName": ("owner", lambda: first_owner("owner")),
+        "ownerOccupied": ("ownerOccupied", lambda: F.coalesce(F.col("ownerOccupied"), F.lit(False))),
+        "features": ("features", lambda: canonical_features("features")),
+        **{c: (c, (lambda c=c, v=v: F.coalesce(F.col(c), F.lit(v)))) for c, v in FILL_VALUES.items()},
+    }
+    return current.withColumns({name: make() for name, (source, make) in derived.items() if source in have})
 
 
 def cleaned_records(records: DataFrame, order: list[str] = SOURCE_ORDER, with_src_ord: bool = True) -> DataFrame:

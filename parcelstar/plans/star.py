@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from parcelstar.functions import calendar_parts, md5_key, year_field
 from parcelstar.operators import attach_key, build_dimension
 from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES, cleaned_records
 from parcelstar.sources.tables import property_records
+from parcelstar.session import checkpoint_root
 from parcelstar.sources.warehouse import Warehouse
 
 TAX_YEARS = ("2021", "2022", "2023")
@@ -135,15 +135,24 @@ def dated_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("sale_ts").isNotNull())
 
 
+def _materialise(rows: DataFrame) -> DataFrame:
+    """Write the cleaned rows once to the checkpoint folder: every dimension and the fact
+    read them, and re-deriving them would repeat the latest-delivery shuffle of the whole feed
+    for each reader. The written copy also cuts lineage against executor loss."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)
+
+
 def build_full_star(cleaned: DataFrame) -> Star:
     """Full star over cleaned current records (undated records are dropped first)."""
-    rows = dated_rows(cleaned)
+    rows = _materialise(dated_rows(cleaned))
     keyed = keyed_dimensions(rows, FULL_DIMENSIONS)
     return Star(keyed, FULL_DIMENSIONS, _full_fact, rows, {"fact_builder": _full_fact, "profile": "full"})
 
 
 def build_compact_star(cleaned: DataFrame) -> Star:
     """Compact star over all cleaned current records, dated or not."""
+    cleaned = _materialise(cleaned)
     keyed = keyed_dimensions(cleaned, COMPACT_DIMENSIONS)
     return Star(keyed, COMPACT_DIMENSIONS, _compact_fact, cleaned, {"fact_builder": _compact_fact, "profile": "compact"})
 
@@ -197,26 +206,23 @@ def publish_star(star: Star, warehouse: Warehouse, label: str, check: bool = Tru
     """Write, validate and commit the star as one release.
 
     Keyed dimensions are written first and read back, so the fact's lookups read stored
-    dimensions instead of recomputing them; the cleaned rows are persisted for the build
-    because every dimension and the fact read them. Keys are checked before the commit, so
+    dimensions instead of recomputing them; the cleaned rows were written once when the star
+    was set up. Keys are checked before the commit, so
     an invalid build is never visible to readers.
     """
     from parcelstar.plans.integrity import assert_star_valid
 
-    rows = star.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        release = warehouse.begin()
-        stored = {name: warehouse.write(release, f"_keyed/{name}", df)
-                  for name, df in star.keyed_dims.items()}
-        stored_star = Star(stored, star.spec, star.extra.get("fact_builder", _full_fact), rows, star.extra)
-        for name in star.spec:
-            warehouse.write(release, name, stored_star.dimension(name))
-        fact = warehouse.write(release, "fact_table", stored_star.fact)
-        if check:
-            assert_star_valid(Star(stored, star.spec, fact, rows, star.extra))
-        return warehouse.commit(release, label, [*star.spec, "fact_table"])
-    finally:
-        rows.unpersist()
+    rows = star.rows
+    release = warehouse.begin()
+    stored = {name: warehouse.write(release, f"_keyed/{name}", df)
+              for name, df in star.keyed_dims.items()}
+    stored_star = Star(stored, star.spec, star.extra.get("fact_builder", _full_fact), rows, star.extra)
+    for name in star.spec:
+        warehouse.write(release, name, stored_star.dimension(name))
+    fact = warehouse.write(release, "fact_table", stored_star.fact)
+    if check:
+        assert_star_valid(Star(stored, star.spec, fact, rows, star.extra))
+    return warehouse.commit(release, label, [*star.spec, "fact_table"])
 
 
 def _full_fact(rows: DataFrame, keyed: dict[str, DataFrame], spec) -> DataFrame:
