@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelstar.operators import dense_index, latest_per_key
 from parcelstar.plans.snapshot import clean, cleaned_records
 from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, publish_star
-from parcelstar.session import warehouse_root
+from parcelstar.session import input_tag, warehouse_root
 from parcelstar.sources.tables import SOURCE_ORDER, property_records, read_table
 from parcelstar.sources.warehouse import Warehouse
 
@@ -38,9 +38,8 @@ def merge_days(state_path: str, rows: DataFrame) -> None:
     The table is partitioned by fetch day and only the touched days are replaced (dynamic
     partition overwrite), so merging a day twice, or all days in any order, leaves the same
     table."""
-    spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    day_summaries(rows).write.mode("overwrite").partitionBy("fetch_day").parquet(state_path)
+    day_summaries(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("fetch_day").parquet(state_path)
 
 
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -54,7 +53,7 @@ def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 def latest_property_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the keyed current-state table and return the table."""
-    path = f"{warehouse_root(spark)}/current_state/by_day"
+    path = f"{warehouse_root(spark)}/current_state/{input_tag(tables_dir)}/by_day"
     merge_days(path, property_records(spark, tables_dir))
     return read_current_state(spark, path)
 

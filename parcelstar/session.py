@@ -7,6 +7,7 @@ owners and ZIP codes, partition coalescing).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,3 +77,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_tag(tables_dir: str) -> str:
+    """Short stable tag of an input folder, so state kept for one input is never mixed with
+    state kept for another."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
