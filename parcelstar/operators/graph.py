@@ -1,10 +1,11 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation: every node starts with its own label and repeatedly takes the smallest
-label among itself and its neighbours until nothing changes. Each round is one join and one
-aggregate (combined map-side, so a hub node with millions of edges is no hot spot); lineage is
-cut by checkpointing the labels every round, so a lost executor never replays earlier rounds.
-The number of rounds is bounded by the longest shortest path of a component.
+Two steps alternate until the edges no longer change. The first links every neighbour that is
+larger than a node to the smallest node around it, the second does the same for the smaller
+neighbours and the node itself. Every component shrinks to a star around its smallest node, in
+a number of rounds that grows with the logarithm of its size, not with its longest path. Each
+round is an aggregate (combined map-side) and a join, which adaptive execution splits for hubs,
+and ends in a checkpoint, so a lost executor never replays earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,22 +16,38 @@ from pyspark.sql import functions as F
 from parcelstar.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _smallest(edges: DataFrame) -> DataFrame:
+    """Per ``src`` the smallest node among itself and its neighbours."""
+    return edges.groupBy("src").agg(F.least("src", F.min("dst")).alias("least"))
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("dst", "src"))
+    return (both.join(_smallest(both), "src").where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    least = _smallest(down)
+    return (down.join(least, "src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+            .union(least.select("src", F.col("least").alias("dst"))))
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)``, ``edges(src, dst)`` → ``(node, component)`` where ``component`` is the
     smallest node of the node's component (nodes must be orderable)."""
     checkpoint_root(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
-        .where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if not changed:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    before, now = None, _state(links)
+    while now != before:
+        links = _link_larger(links).where("src != dst").distinct()
+        links = _link_smaller(links).where("src != dst").distinct().checkpoint()
+        before, now = now, _state(links)
+    least = links.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
+    return (nodes.select("node").distinct().join(least, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
