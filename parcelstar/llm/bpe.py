@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -53,7 +54,7 @@ class PrefixEncoder:
             spec = json.load(file)
         self.vocabulary: dict[str, int] = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._letters = _byte_letters()
+        self._letters = str.maketrans(dict(enumerate(_byte_letters())))
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         ids = self.vocabulary
         self._rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
@@ -98,50 +99,43 @@ class PrefixEncoder:
         parts = self._halves.get(token)
         return parts is None or self._apart(*parts[:2], before=parts[2])
 
-    def word(self, word: str) -> list[int]:
-        """Ids of one word, not empty."""
-        letters = "".join([self._letters[b] for b in word.encode("utf-8", "replace")])
+    def word(self, word: str) -> bytes:
+        """Packed ids of one word, not empty."""
+        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self._letters)
         text = letters[:-1] + chr(ord(letters[-1]) + 1024)
-        last: list[tuple[int, int] | None] = [None] * len(text)
-        fits = self._fits
+        tokens, lengths, fits = [0] * len(text), [0] * len(text), self._fits
         for end, (length, token) in self._entries.iter(text):
-            if last[end] is not None:
+            if lengths[end]:
                 continue
             start = end - length
             if start >= 0:
-                if last[start] is None:
+                if not lengths[start]:
                     continue
-                pair = (last[start][1], token)
+                pair = (tokens[start], token)
                 ok = fits.get(pair)
                 if ok is None:
                     ok = fits[pair] = self._apart(*pair)
                 if not ok:
                     continue
-            last[end] = (length, token)
+            tokens[end], lengths[end] = token, length
         ids, end = [], len(text) - 1
         while end >= 0:
-            length, token = last[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
-
-    def piece(self, piece: str) -> bytes:
-        """Ids of text without white space, packed."""
-        ids = []
-        for part in self._special.split(piece) if any(t in piece for t in self.added) else [piece]:
-            if part in self.added:
-                ids.append(self.added[part])
-                continue
-            if not part.isascii():
-                # Each character is lower-cased by itself: no special form for a sigma at a word's end.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for word in _WORD.findall(part.lower()):
-                ids += self.word(word)
-        return np.array(ids, dtype="<u4").tobytes()
+            ids.append(tokens[end])
+            end -= lengths[end]
+        return array("I", reversed(ids)).tobytes()
+
+    def words(self, piece: str) -> list[str]:
+        """The words of text without white space. Added tokens are words with a mark before them."""
+        if any(t in piece for t in self.added):
+            parts = regex.split("(" + "|".join(map(regex.escape, self.added)) + ")", piece)
+            return [w for p in parts for w in ([" " + p] if p in self.added else self.words(p))]
+        if not piece.isascii():
+            # Each character is lower-cased by itself: no special form for a sigma at a word's end.
+            piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ")
+        return _WORD.findall(piece.lower())
 
-    @property
-    def _special(self) -> regex.Pattern:
-        return regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
+    def encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", [self.added[w[1:]]]).tobytes() if w[0] == " " else self.word(w) for w in words]
 
 
 def _pieces(text: str | None) -> list[str]:
@@ -153,7 +147,8 @@ def _pieces(text: str | None) -> list[str]:
 @cache
 def _encoder(path: str) -> tuple[PrefixEncoder, PieceIds]:
     encoder = PrefixEncoder(path)
-    return encoder, PieceIds(lambda pieces: [encoder.piece(p) for p in pieces])
+    words = PieceIds(encoder.encode)
+    return encoder, PieceIds(lambda pieces: words.texts([encoder.words(p) for p in pieces]))
 
 
 @cache

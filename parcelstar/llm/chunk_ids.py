@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_PIECES = 500_000
+MAX_PIECES = 400_000
 MAX_LENGTH = 40  # longer pieces seldom return
 
 

@@ -13,32 +13,46 @@ from __future__ import annotations
 import numpy as np
 
 BLOCK = 128
+_ROOM = 64  # the last word of a block may reach beyond it
 # Ids in a word and bits for each.
 LAYOUTS = [(1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3),
            (30, 2), (60, 1)]
 
 
+def _ahead(values: np.ndarray, by: int) -> np.ndarray:
+    """The larger of each value and the one ``by`` places on."""
+    out = values.copy()
+    np.maximum(values[:-by], values[by:], out=out[:-by])
+    return out
+
+
 def _choices(blocks: np.ndarray) -> np.ndarray:
-    """For each id, the layout with most ids if a word started there."""
-    best = np.zeros(blocks.shape, dtype=np.int8)
-    at = np.arange(BLOCK, dtype=np.int16)
-    for layout, (count, bits) in enumerate(LAYOUTS[1:], start=1):
-        wide = np.where(blocks >> np.uint32(bits), at, np.int16(BLOCK + 64)) if bits < 32 else \
-            np.full(blocks.shape, BLOCK + 64, dtype=np.int16)
-        ahead = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        fits = ahead - at >= count
-        if not fits.any():
-            break
-        best[fits] = layout
-    return best
+    """For each id, the layout with most ids if a word started there.
+
+    ``blocks`` has room after each block, whose zeros fit into any word.
+    """
+    # Layouts get narrower, so the number of those too narrow for an id, from the end, tells which fit.
+    narrow = np.zeros(blocks.shape, dtype=np.uint8)
+    for _, bits in LAYOUTS[1:]:
+        narrow += blocks >= np.uint64(1 << bits)
+    worst = {1: narrow.reshape(-1)}  # by count: over so many ids from here on
+    for count in (1, 2, 4, 8, 16):
+        worst[2 * count] = _ahead(worst[count], count)
+    best = np.zeros(narrow.size, dtype=np.int8)
+    for layout, (count, _) in enumerate(LAYOUTS[1:], start=1):
+        half = 1 << (count - 1).bit_length() - 1
+        best[_ahead(worst[half], count - half) <= len(LAYOUTS) - 1 - layout] = layout
+    return best.reshape(blocks.shape)
 
 
 def pack(ids: np.ndarray) -> bytes:
     """Pack unsigned 32-bit ids."""
     n = -(-len(ids) // BLOCK)
-    blocks = np.zeros((n, BLOCK), dtype=np.uint32)
-    blocks.reshape(-1)[:len(ids)] = ids
-    best, counts = _choices(blocks), np.array([c for c, _ in LAYOUTS])
+    full = np.zeros(n * BLOCK, dtype=np.uint64)
+    full[:len(ids)] = ids
+    padded = np.zeros((n, BLOCK + _ROOM), dtype=np.uint64)
+    padded[:, :BLOCK] = full.reshape(n, BLOCK)
+    best, counts = _choices(padded), np.array([c for c, _ in LAYOUTS])
     row, at, starts, layouts, rows = np.arange(n), np.zeros(n, dtype=np.int64), [], [], []
     while len(row):
         layout = best[row, at]
@@ -51,13 +65,12 @@ def pack(ids: np.ndarray) -> bytes:
     rows, starts, layouts = (np.concatenate(x or none) for x in (rows, starts, layouts))
     order = np.argsort(rows, kind="stable")
     rows, starts, layouts = rows[order], starts[order], layouts[order]
-    padded = np.zeros((n, BLOCK + 64), dtype=np.uint64)
-    padded[:, :BLOCK] = blocks
+    first, padded = rows * (BLOCK + _ROOM) + starts, padded.reshape(-1)
     words = layouts.astype(np.uint64) << np.uint64(60)
     for layout, (count, bits) in enumerate(LAYOUTS):
         here = np.flatnonzero(layouts == layout)
         for k in range(count if len(here) else 0):
-            words[here] |= padded[rows[here], starts[here] + k] << np.uint64(k * bits)
+            words[here] |= padded[first[here] + k] << np.uint64(k * bits)
     offsets = np.searchsorted(rows, np.arange(n + 1)).astype("<u4")
     return np.uint64(len(ids)).tobytes() + offsets.tobytes() + words.astype("<u8").tobytes()
 
@@ -77,7 +90,7 @@ def unpack(packed: bytes, start: int = 0, stop: int | None = None) -> np.ndarray
     block = np.repeat(np.arange(last - first), np.diff(offsets))
     before = np.cumsum(counts) - counts
     at = before - before[offsets[:-1] - offsets[0]][block]
-    out = np.zeros((last - first, BLOCK + 64), dtype=np.uint32)
+    out = np.zeros((last - first, BLOCK + _ROOM), dtype=np.uint32)
     for layout, (count, bits) in enumerate(LAYOUTS):
         here = np.flatnonzero(layouts == layout)
         for k in range(count if len(here) else 0):

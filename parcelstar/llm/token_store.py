@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from parcelstar.session import scratch_path
 END_ID = 0
 _SEGMENT = "stretch int, first_id bigint, doc_ids array<bigint>, lengths array<int>, packed binary"
 _SPACES = re.compile(r" \s")
+# Where the tokenizer cuts a text into words.
+_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 def _pieces(text: str | None) -> list[str]:
@@ -53,11 +56,17 @@ def _ids(path: str) -> PieceIds:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        texts = [p[1:] if p[:1] == " " else " " + p for p in pieces]
+    def encode(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return PieceIds(encode)
+    words = PieceIds(encode)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def by_word(pieces: list[str]) -> list[bytes]:
+        texts = [p[1:] if p[:1] == " " else " " + p for p in pieces]
+        return words.texts([[t] if any(s in t for s in special) else _WORD.findall(t) for t in texts])
+
+    return PieceIds(by_word)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
