@@ -22,6 +22,7 @@ _SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
+_LOWER_BYTES = _LOWER.astype(np.uint8)
 _LOWER += np.uint64(1)
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -61,6 +62,10 @@ class Words:
     ends: np.ndarray
     _sums: np.ndarray
 
+    def lower(self, at: np.ndarray | slice) -> np.ndarray:
+        """Bytes of the text with ``A-Z`` in lower case."""
+        return _LOWER_BYTES[self.data[at]]
+
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of the byte ranges ``data[starts:ends]``; equal text has an equal hash."""
         return mix((self._sums[ends] - self._sums[starts]) * _power_table("down", _INVERSE, len(self.data) + 1)[starts])

@@ -27,7 +27,7 @@ from parcelstar.llm.tables import bounded_sample, fold, read, save
 MAX_TRAINING_DOCS = 20_000
 MAX_FEATURES = 20_000
 MIN_TOXIC_DOCS = 2
-STEPS = 40
+STEPS = 60
 FOLDS = 5
 _STEM = 5
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
 
     bags = sample.mapInArrow(_bags({x: i for i, x in enumerate(names)}), "toxic int, bags array<int>, others bigint")
     bags = save(bags, "sentence-features")
-    weights, squares = np.zeros(len(names) + 1), np.full(len(names) + 1, 1e-6)
+    weights, squares = np.zeros(len(names) + 1), np.full(len(names) + 1, 1e-12)
     weights[-1] = -6.0
     n = sum(sizes.values())
     for _ in range(STEPS):
