@@ -179,7 +179,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                   "forest")
     pairs = _candidates(forest)
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = save(docs.join(involved, "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles")), "sets")
+    # The ids grow with the corpus, so they are merged with the texts at every size, never broadcast.
+    sets = save(docs.join(involved.hint("merge"), "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles")), "sets")
     links = save(_confirmed(pairs, sets, percent), "links")
 
     starts = forest.select("tree", F.expr(f"substring(prefix, 1, {MIN_SHARED * _VALUE_BYTES})").alias("start"), "doc_id")
