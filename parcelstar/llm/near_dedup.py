@@ -145,7 +145,7 @@ def _components(links: DataFrame) -> DataFrame:
 def _to_hubs(regions: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of each region's best linked member with the members outside its component."""
     degree = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
-    members = (regions.join(degree, "doc_id", "left").join(labels, "doc_id", "left")
+    members = (regions.join(labels.join(degree, "doc_id"), "doc_id", "left")
                .select("tree", "start", "doc_id", F.coalesce("component", "doc_id").alias("component"),
                        F.coalesce("n", F.lit(0)).alias("n")))
     hubs = (members.groupBy("tree", "start")
