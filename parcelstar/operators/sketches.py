@@ -27,14 +27,14 @@ def _trim(counts: pd.Series, k: int) -> pd.Series:
 
 def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
     """``(item, count_estimate, total)`` for the surviving counters of ``column`` (nulls
-    skipped). ``count_estimate`` ≤ true count ≤ ``count_estimate + total / (k + 1)``."""
+    are no item but count in ``total``). ``count_estimate`` ≤ true count ≤ ``count_estimate + total / (k + 1)``."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
             values = batch[column].dropna()
-            seen += len(values)
+            seen += len(batch)
             counters = _trim(counters.add(values.value_counts(), fill_value=0).astype("int64"), k)
         yield pd.DataFrame({"item": list(counters.index) + [None],
                             "count": list(counters.values.astype("int64")) + [0],

@@ -4,14 +4,16 @@ withdrawal of retracted properties."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstar.operators import dense_index, latest_per_key
 from parcelstar.plans.snapshot import clean, cleaned_records
 from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, publish_star
-from parcelstar.session import input_tag, warehouse_root
+from parcelstar.session import checkpoint_root, input_tag, warehouse_root
 from parcelstar.sources.tables import SOURCE_ORDER, property_records, read_table
 from parcelstar.sources.warehouse import Warehouse
 
@@ -21,25 +23,39 @@ STATE_COLUMNS = ["id", "formattedAddress", "zipCode", "lastSaleDate", "lastSaleP
 
 # ---------------------------------------------------------------- current state (upsert)
 
-def day_summaries(rows: DataFrame) -> DataFrame:
-    """Per (fetch day, id): deliveries that day, first fetch that day and the day's last row."""
-    with_day = rows.select(*STATE_COLUMNS, F.to_date("fetched_at").alias("fetch_day"))
-    latest = with_day.groupBy("fetch_day", "id").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.max_by(F.struct(*[c for c in STATE_COLUMNS if c != "id"]), F.struct(*SOURCE_ORDER)).alias("_row"))
-    return latest.select("fetch_day", "id", "deliveries", "first_fetched_at",
-                         *[F.col(f"_row.{c}").alias(c) for c in STATE_COLUMNS if c != "id"])
+def page_summaries(rows: DataFrame) -> DataFrame:
+    """Per (fetch day, page, id): deliveries, first fetch and the last row."""
+    return _combined(rows.select(*STATE_COLUMNS, F.to_date("fetched_at").alias("fetch_day"), F.col("fetched_at").alias("first_fetched_at"),
+                                 F.lit(1).cast("bigint").alias("deliveries")), F.sum)
 
 
-def merge_days(state_path: str, rows: DataFrame) -> None:
-    """Upsert the days present in ``rows`` into the keyed state table at ``state_path``.
+def _combined(rows: DataFrame, count: Callable[[str], Column]) -> DataFrame:
+    others = [c for c in STATE_COLUMNS if c not in ("id", "page_no")]
+    return rows.groupBy("fetch_day", "page_no", "id").agg(
+        count("deliveries").alias("deliveries"), F.min("first_fetched_at").alias("first_fetched_at"),
+        F.max_by(F.struct(*others), F.struct(*SOURCE_ORDER)).alias("_row")).select(
+        "fetch_day", "page_no", "id", "deliveries", "first_fetched_at", *[F.col(f"_row.{c}").alias(c) for c in others])
+
 
-    The table is partitioned by fetch day and only the touched days are replaced (dynamic
-    partition overwrite), so merging a day twice, or all days in any order, leaves the same
-    table."""
-    day_summaries(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("fetch_day").parquet(state_path)
+def merge_days(state_path: str, rows: DataFrame) -> None:
+    """Upsert ``rows`` into the keyed state table at ``state_path``.
+
+    The table is partitioned by fetch day. Only the days of ``rows`` are read and written again,
+    with their stored entries merged in. An entry stands for a property on one page, so merging
+    a page twice changes nothing, and a day may arrive in parts and in any order."""
+    spark = rows.sparkSession
+    new = page_summaries(rows)
+    try:
+        stored = spark.read.schema(new.schema).parquet(state_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        touched = rows.select(F.to_date("fetched_at").alias("fetch_day")).distinct()
+        new = _combined(new.unionByName(stored.join(touched, "fetch_day", "left_semi")), F.max)
+    checkpoint_root(spark)
+    # The checkpoint parts what is read from the folder from what replaces it.
+    new.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fetch_day").parquet(state_path)
 
 
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -53,7 +69,7 @@ def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
 
 def latest_property_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed into the keyed current-state table and return the table."""
-    path = f"{warehouse_root(spark)}/current_state/{input_tag(tables_dir)}/by_day"
+    path = f"{warehouse_root(spark)}/current_state/{input_tag(tables_dir)}/by_page"
     merge_days(path, property_records(spark, tables_dir))
     return read_current_state(spark, path)
 

@@ -15,22 +15,14 @@ from parcelstar.operators.graph import connected_components
 from parcelstar.operators.sketches import frequent_items
 from parcelstar.sources.tables import property_records
 
-# Below this estimate a state's distinct owners are counted exactly.
-EXACT_BELOW = 1000
-
 
 def approx_distinct_owners_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct first-owner names per state: a HyperLogLog++ estimate (one pass, bounded
-    memory per state), replaced by an exact count for states whose estimate is small, where
-    a sketch's relative error matters most and exact counting is cheap."""
+    """Distinct first-owner names per state from a theta sketch: one pass, bounded memory per
+    state, and exact up to the sketch's 16,384 entries."""
     rows = property_records(spark, tables_dir).select("state", first_owner("owner").alias("name")) \
         .where(F.col("name").isNotNull())
-    est = rows.groupBy("state").agg(F.approx_count_distinct("name", 0.01).alias("est"))
-    small = est.where(F.col("est") < EXACT_BELOW).select("state")
-    exact = rows.join(small, "state", "left_semi").distinct() \
-        .groupBy("state").agg(F.count(F.lit(1)).alias("exact"))
-    return est.join(exact, "state", "left").select(
-        "state", F.coalesce("exact", "est").cast("bigint").alias("owners_estimate"))
+    return rows.groupBy("state").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("name", 14)).cast("bigint").alias("owners_estimate"))
 
 
 def heavy_hitter_owners(spark: SparkSession, tables_dir: str, support: float = 0.01) -> DataFrame:

@@ -45,9 +45,10 @@ def current_records(records: DataFrame, order: list[str] = SOURCE_ORDER, with_sr
     latest = latest_per_key(records, "id", order)
     if not with_src_ord:
         return latest
-    # Number a narrow (id, order) frame and join it back on id: the wide rows are already
-    # hash-partitioned and sorted by id after the aggregate, so they are not shuffled again.
-    ords = dense_index(latest, order, "src_ord", carry=["id"]).select("id", "src_ord")
+    # Only the id and the order columns are read for the numbering. It is joined back on id, by
+    # which the wide rows are already partitioned and sorted after the aggregate.
+    narrow = latest_per_key(records.select("id", *order), "id", order)
+    ords = dense_index(narrow, order, "src_ord", carry=["id"]).select("id", "src_ord")
     return latest.join(ords, "id")
 
 

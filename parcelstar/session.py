@@ -75,10 +75,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def input_tag(tables_dir: str) -> str:
     """Short stable tag of an input folder, so state kept for one input is never mixed with
     state kept for another."""

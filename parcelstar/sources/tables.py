@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from parcelstar.session import ensure_utc
+
 TAX_ASSESSMENT_TYPE = T.MapType(T.StringType(), T.StructType([T.StructField("value", T.DoubleType())]))
 PROPERTY_TAXES_TYPE = T.MapType(T.StringType(), T.StructType([T.StructField("total", T.DoubleType())]))
 OWNER_TYPE = T.StructType([T.StructField("names", T.ArrayType(T.StringType()))])
@@ -94,7 +96,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema (parquet; column pruning and filter
-    pushdown still apply because the schema only fixes types)."""
+    pushdown still apply because the schema only fixes types). Days and sale instants are those
+    of UTC, so the session's clock is set to it."""
+    ensure_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

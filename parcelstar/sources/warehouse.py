@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,7 +49,10 @@ class Warehouse:
     def releases(self) -> DataFrame:
         try:
             return self.spark.read.schema(RELEASE_SCHEMA).parquet(self.log_path)
-        except Exception:  # no release yet: an empty log
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No release yet: an empty log.
             return self.spark.createDataFrame([], RELEASE_SCHEMA)
 
     def latest_release(self, label: str | None = None) -> str | None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelstar.plans import feed_quality, history, landing_jobs, owners, reports, staging
 from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES
-from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA
+from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA, property_records
 from tests.oracle import assert_same, duck
 
 SQL_CASES = {
@@ -167,3 +167,12 @@ def test_approx_quantiles_within_rank_bounds(spark, sf01):
         for q, v in ((0.1, r.p10), (0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and any(abs(k - q * n) <= max(1, 0.01 * n) for k in ranks)
+
+
+def test_day_merged_in_parts_equals_the_whole_day(spark, sf001, tmp_path):
+    records = property_records(spark, sf001)
+    for part in (0, 1, 0):  # the first part comes twice
+        history.merge_days(f"{tmp_path}/parts", records.where(F.col("page_no") % 2 == part))
+    history.merge_days(f"{tmp_path}/whole", records)
+    parts, whole = (history.read_current_state(spark, f"{tmp_path}/{n}") for n in ("parts", "whole"))
+    assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
