@@ -11,8 +11,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from parcelstar.llm import (
     bpe,
@@ -27,6 +29,7 @@ from parcelstar.llm import (
     vector_search,
 )
 from parcelstar.llm.id_codec import pack, unpack
+from parcelstar.llm.text_hashes import word_slices
 
 DOCS = "doc_id bigint, text string, lang string, source string, score string"  # ``score`` clashes on purpose
 ODD_TEXTS = [None, "", " \n\t ", "one", "Two  spaces\n\n and\r\ttabs ", "it's 12 o'clock, isn't it? <|endoftext|>", "ΟΔΟΣ é é ﬁ 日本語 🎉🎉",
@@ -156,6 +159,27 @@ def test_word_model_of_the_lattice_counts_exactly(spark):
         assert -math.inf < r.score < 0
 
 
+def test_lattice_scores_joined_and_looked_up_words_alike(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _docs(spark, _prose(13, 20) + ODD_TEXTS)
+    scores = []
+    for size in (lattice_lm.FREQUENT_WORDS, 0):
+        monkeypatch.setattr(lattice_lm, "FREQUENT_WORDS", size)
+        scores.append({r.doc_id: r.score for r in lattice_lm.score(docs, F.col("doc_id") % 3 != 0, path).collect()})
+    assert scores[0].keys() == scores[1].keys()
+    assert all(math.isclose(x, scores[1][i], rel_tol=1e-9) for i, x in scores[0].items())
+
+
+def test_expected_pieces_cover_every_byte():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = SentencePieceProcessor(model_file=path)
+    size = np.array([1 if pieces.is_byte(i) else len(pieces.id_to_piece(i).removeprefix("▁").encode()) for i in range(pieces.get_piece_size())])
+    texts = ["the", "mills", "straße", "日本語🎉", "x" * 70]
+    words = next(word_slices(pa.array(texts)))
+    counts = lattice_lm.Lattice(path, np.zeros(len(size))).expected_counts(words)
+    assert math.isclose(counts @ size, sum(len(t.encode()) for t in texts), rel_tol=1e-9)
+
+
 def test_language_model_rejects_signs_and_keeps_prose(spark):
     docs = _docs(spark, _prose(10, 200) + [t.upper().replace(" ", "!! ") for t in _prose(11, 5)] + ["", None])
     labels = docs.where("doc_id < 150").select("doc_id", F.lit(1).alias("quality"))
