@@ -60,7 +60,11 @@ def merge_days(state_path: str, rows: DataFrame) -> None:
 
 def read_current_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Latest row per id over all merged days, with delivery count and first fetch."""
-    days = spark.read.parquet(state_path)
+    return current_state(spark.read.parquet(state_path))
+
+
+def current_state(days: DataFrame) -> DataFrame:
+    """Page summaries → one row per id."""
     totals = days.groupBy("id").agg(F.sum("deliveries").cast("bigint").alias("deliveries"),
                                     F.min("first_fetched_at").alias("first_fetched_at"))
     latest = latest_per_key(days.drop("deliveries", "first_fetched_at", "fetch_day"), "id", SOURCE_ORDER)
@@ -206,6 +210,7 @@ def apply_retractions(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = records.join(kept_ids, "id", "left_semi")
     star = build_full_star(cleaned_records(kept))
     publish_star(star, Warehouse.default(spark, "star_without_retracted"), label="apply_retractions")
+    Warehouse.default(spark, "state_without_retracted").publish({"current_state": current_state(page_summaries(kept))}, label="apply_retractions")
     return flags
 
 

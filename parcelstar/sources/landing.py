@@ -1,7 +1,8 @@
 """Landed JSON Lines: parse each line into a typed property record or quarantine it.
 
 The body is parsed once against a declared schema (never inferred). Scalar fields of the wrong
-JSON type become null on their own (partial results), without losing the rest of the record.
+JSON type become null on their own (partial results), without losing the rest of the record. Text
+fields are read as variants first, since a number read as text would pass for text.
 Year maps are read as year → raw entry text, so a year whose entry is not an object is left
 out while the other years stay.
 """
@@ -14,15 +15,23 @@ from pyspark.sql import functions as F
 from parcelstar.functions import canonical_features
 
 _BODY_SCHEMA = (
-    "id string, formattedAddress string, addressLine1 string, addressLine2 string, city string, "
-    "state string, zipCode string, county string, latitude double, longitude double, "
-    "propertyType string, bedrooms double, bathrooms double, squareFootage double, lotSize double, "
-    "yearBuilt int, assessorID string, legalDescription string, subdivision string, zoning string, "
-    "lastSaleDate string, lastSalePrice double, owner struct<names: array<string>>, ownerOccupied boolean, "
+    "id variant, formattedAddress variant, addressLine1 variant, addressLine2 variant, city variant, "
+    "state variant, zipCode variant, county variant, latitude double, longitude double, "
+    "propertyType variant, bedrooms double, bathrooms double, squareFootage double, lotSize double, "
+    "yearBuilt int, assessorID variant, legalDescription variant, subdivision variant, zoning variant, "
+    "lastSaleDate variant, lastSalePrice double, owner struct<names: array<string>>, ownerOccupied boolean, "
     "taxAssessment map<string, string>, propertyTaxes map<string, string>"
 )
 
 
+_TEXT_FIELDS = [field.split()[0] for field in _BODY_SCHEMA.split(", ") if field.endswith(" variant")]
+
+
+def _text(value: str) -> F.Column:
+    """A variant's text, null unless it is a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def _year_map(raw, field: str):
     """year → ``entry.field`` for the years whose entry is a JSON object."""
     objects = F.map_filter(raw, lambda k, v: F.ltrim(v).startswith("{"))
@@ -43,6 +52,7 @@ def parse_landed(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "line_id", "file_name", "line_no", "landed_at", "is_object", "body", "_r.*",
         F.when(F.col("is_object"), features).alias("features")) \
+        .withColumns({field: _text(field) for field in _TEXT_FIELDS}) \
         .withColumn("taxAssessment", _year_map(F.col("taxAssessment"), "value")) \
         .withColumn("propertyTaxes", _year_map(F.col("propertyTaxes"), "total"))
 

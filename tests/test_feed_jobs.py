@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelstar.plans import feed_quality, history, landing_jobs, owners, reports, staging
 from parcelstar.plans.snapshot import CLEAN_SNAPSHOT_CTES
 from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA, property_records
+from parcelstar.sources.warehouse import Warehouse
 from tests.oracle import assert_same, duck
 
 SQL_CASES = {
@@ -66,6 +67,21 @@ def test_retractions_on_built_rows(spark):
     assert got == {"A": (False, None), "B": (True, 3), "C": (False, None)}
 
 
+def test_withdrawn_properties_leave_state_and_star(spark, sf001):
+    flags = history.apply_retractions(spark, sf001)
+    kept = {r.id for r in flags.where(~F.col("retracted")).collect()}
+    assert 0 < len(kept) < flags.count()
+    state = Warehouse.default(spark, "state_without_retracted").read("current_state")
+    assert sorted(r.id for r in state.select("id").collect()) == sorted(kept)
+
+
+def test_quarantined_deliveries_are_stored(spark, sf001):
+    reported = feed_quality.quarantine_bad_records(spark, sf001)
+    stored = Warehouse.default(spark, "quarantine").read("bad_records")
+    assert stored.count() == reported.count() > 0
+    assert {"lastSaleDate", "county", "reasons"} <= set(stored.columns)
+
+
 def test_staged_checks_are_consistent(spark, sf01):
     scanned = staging.csv_scan(spark, sf01)
     lines = duck(sf01, "SELECT count(*) AS n FROM export_lines WHERE line_no > 1")["n"][0]
@@ -111,7 +127,7 @@ def test_json_scan_quarantines_and_types(spark, tmp_path):
     # Made-up landed lines: a good object, wrong-typed fields, a bad year entry and junk.
     rows = [
         (1, "landing/extract-2024-01-02/a.jsonl", 1,
-         '{"id": "P1", "bedrooms": "3", "bathrooms": 2, "features": {"b": 1, "a": true}, '
+         '{"id": "P1", "city": 7302, "state": true, "county": "Kings", "bedrooms": "3", "bathrooms": 2, "features": {"b": 1, "a": true}, '
          '"owner": {"names": ["N1", null]}, "taxAssessment": {"2021": {"year": 2021, "value": 10}, "2022": "n/a"}}'),
         (2, "landing/extract-2024-01-02/a.jsonl", 2, '{"id": "P2"'),
         (3, "landing/extract-2024-01-02/a.jsonl", 3, "null"),
@@ -126,6 +142,7 @@ def test_json_scan_quarantines_and_types(spark, tmp_path):
     assert len(got) == 1
     r = got[0]
     assert (r.id, r.bedrooms, r.bathrooms, r.features) == ("P1", None, 2.0, '{"a":true,"b":1}')
+    assert (r.city, r.state, r.county, r.zipCode) == (None, None, "Kings", None)
     assert r.ownerNames == ["N1", None] and r.taxAssessment == {"2021": 10.0}
     audit = landing_jobs.landing_file_audit(spark, folder).first()
     assert (audit.lines, audit.parsed, audit.quarantined, audit.distinct_ids) == (5, 1, 4, 1)

@@ -46,10 +46,12 @@ def test_dimension_keys_follow_first_seen_order_and_nulls_join(spark):
 def test_exact_median_matches_numpy(spark):
     rng = random.Random(5)
     rows = [("hot", float(rng.randint(1, 50))) for _ in range(2001)]
+    rows += [("common", v) for v in [5.0] * 3000 + [1.0, 9.0]] + [(None, 3.0), (None, 4.0)] + [("split", v) for v in [1.0, 1.0, 2.0, 2.0]]
     rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", 7.0), ("nul", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
     assert got["hot"] == float(np.median([v for g, v in rows if g == "hot"]))
+    assert got["common"] == 5.0 and got[None] == 3.5 and got["split"] == 1.5
     assert got["even"] == 2.5 and got["one"] == 7.0 and "nul" not in got
 
 
