@@ -12,19 +12,25 @@ Candidates are confirmed on their full sets. A copy may resemble only the origin
 region, which neighbours can miss. So every region's members are also compared with the member
 that has most confirmed links, until no new link is found. Each pass is linear in the region.
 
+That finds most links, and an exact join finds the rest. Two sets that share enough must have one of
+their rarest elements in common, so documents meet by those. Only documents that are not in one group
+yet are compared, which spares large groups the comparison of all their pairs.
+
 Texts with equal sets stand for each other from the start, so thousands of exact copies are one
 entry in the forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstar.llm.lookup import Lookup
 from parcelstar.llm.tables import read, save
 from parcelstar.llm.text_hashes import mix, shingle_hashes, word_slices
 from parcelstar.operators.graph import connected_components
@@ -34,7 +40,10 @@ TREES = 12
 DEPTH = 8  # MinHash values in each tree's order
 MIN_SHARED = 3  # values that neighbours share at least
 NEIGHBOURS = 2  # rows compared on either side
+SAMPLED = 16  # one in so many documents tells which shingles are frequent
+MAX_FREQUENT = 1 << 20  # shingles whose frequency is known; the order of the others is by hash
 _VALUE_BYTES = 4
+_PARITY_WORDS = 8
 
 _MULTIPLIERS = np.random.default_rng(20240229).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
 
@@ -136,6 +145,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * percent).select("a", "b"))
 
 
+def _sets_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The sets of all documents in ``pairs``."""
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # The ids grow with the corpus, so they are merged with the texts at every size, never broadcast.
+    return save(docs.join(involved.hint("merge"), "doc_id", "left_semi")
+                .select("doc_id", F.arrow_udf(_shingle_set, "array<bigint>")("text").alias("shingles")), "sets")
+
+
 def _components(links: DataFrame) -> DataFrame:
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
     ends = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
@@ -156,6 +173,97 @@ def _to_hubs(regions: DataFrame, links: DataFrame, labels: DataFrame) -> DataFra
                     F.greatest(F.col("doc_id"), -F.col("hub.minus_id")).alias("b")).distinct())
 
 
+def _frequencies(docs: DataFrame) -> Lookup:
+    """How many sampled documents have a shingle, for the most frequent ones."""
+    shingles = F.arrow_udf(_shingle_set, "array<bigint>")
+    counts = save(docs.where(f"pmod(xxhash64(doc_id), {SAMPLED}) = 0").select(F.explode(shingles("text")).alias("shingle"))
+                  .groupBy("shingle").agg(F.count("*").alias("n")).where("n > 2 and shingle != 0"), "frequent-shingles")
+    least, room = 3, MAX_FREQUENT
+    for r in sorted(counts.groupBy("n").agg(F.count("*").alias("shingles")).collect(), reverse=True):
+        room -= r.shingles
+        if room < 0:
+            least = r.n + 1
+            break
+    found = counts.where(F.col("n") >= least).toArrow()
+    return Lookup(found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy())
+
+
+def _rarest(frequencies: Broadcast, percent: int) -> Callable[[pa.Array], pa.Array]:
+    """Texts → size of the set, its rarest shingles, one of which any set that shares enough must
+    have among its own, and for each of 512 parts of all hashes whether the set has an odd number there."""
+    def rarest(texts: pa.Array) -> pa.Array:
+        sizes, chosen, ends, parities = [], [], [], []
+        for _, sets in _sets(texts):
+            n, shingles = np.array([len(s) for s in sets]), np.concatenate(sets)
+            starts, doc = np.cumsum(n) - n, np.repeat(np.arange(len(sets)), n)
+            parity, full = np.zeros((len(sets), _PARITY_WORDS), np.uint64), n > 0
+            if len(shingles):
+                part = shingles >> np.uint64(55)
+                bit = np.uint64(1) << (part & np.uint64(63))
+                for k in range(_PARITY_WORDS):
+                    parity[full, k] = np.bitwise_xor.reduceat(np.where(part >> np.uint64(6) == k, bit, np.uint64(0)), starts[full])
+            shingles = shingles[np.lexsort((frequencies.value.get(shingles, 0), doc))]  # equally frequent ones stay in order
+            taken = np.where(full, n - -(-percent * n // 100) + 1, 0)
+            chosen.append(shingles[np.arange(len(shingles)) - starts[doc] < taken[doc]].view(np.int64))
+            sizes.append(n)
+            ends.append(taken)
+            parities.append(parity.ravel().view(np.int64))
+        join = lambda parts: np.concatenate([np.zeros(0, np.int64), *parts])
+        lists = lambda lengths, parts: pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(join(parts)))
+        n = join(sizes)
+        return pa.StructArray.from_arrays([pa.array(n), lists(join(ends), chosen), lists(np.full(len(n), _PARITY_WORDS), parities)],
+                                          ["n", "rarest", "parity"])
+    return rarest
+
+
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows without those whose shingle no other row has. The ends of a batch always stay."""
+    for batch in batches:
+        shingles, keep = batch["shingle"].to_numpy(), np.ones(batch.num_rows, dtype=bool)
+        same = shingles[1:] == shingles[:-1]
+        keep[1:-1] = same[1:] | same[:-1]
+        yield batch.filter(pa.array(keep))
+
+
+def _between_groups(docs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents from different ``groups(doc_id, component)`` that may share enough.
+
+    With shingles in one order, rarest first, the first one that two sets share must leave room for all
+    that they have to share. Frequent shingles come late, so what many documents share rarely
+    makes a pair.
+    """
+    spark = docs.sparkSession
+    rarest = F.arrow_udf(_rarest(spark.sparkContext.broadcast(_frequencies(docs)), percent),
+                         "n bigint, rarest array<bigint>, parity array<bigint>")
+    sets = save(docs.select("doc_id", rarest("text").alias("r")).select("doc_id", "r.*"), "rarest-shingles")
+    order = ["shingle", "doc_id"]
+    met = (sets.where("doc_id is not null").select("doc_id", "n", F.posexplode("rarest").alias("place", "shingle"))
+           .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+           .mapInArrow(_met, "doc_id bigint, n bigint, place int, shingle bigint"))
+    members = save(save(met, "shared-shingles").join(groups, "doc_id"), "shared-shingles")
+
+    # Members of a shingle's largest group only meet those outside it, so its pairs are never made.
+    largest = (members.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+               .groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    members = save(members.join(largest, "shingle").withColumn("in_largest", F.expr("component = largest")).drop("largest"), "shared-shingles")
+    needed = lambda m, n: f"({percent} * ({m} + {n}) + {99 + percent}) div {100 + percent}"  # shared by sets of these sizes
+    smaller = members.where(f"place <= n - {needed('n', 'n')}").select(
+        "shingle", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"), F.col("component").alias("component_a"),
+        F.explode(F.expr("if(in_largest, array(false), array(false, true))")).alias("in_largest"))
+    pairs = (smaller.join(members, ["shingle", "in_largest"])
+             .where(f"""component_a != component and (n_a < n or n_a = n and a < doc_id) and n_a * 100 >= n * {percent}
+                    and place_a <= n_a - {needed('n_a', 'n')} and place <= n - {needed('n_a', 'n')}""")
+             .select("a", F.col("doc_id").alias("b")).distinct())
+
+    # Parts where only one of two sets has an odd number hold at least one shingle that they don't share.
+    side = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
+    return save(pairs.join(side("a"), "a").join(side("b"), "b")
+                .where(f"""aggregate(zip_with(parity_a, parity_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)
+                       <= n_a + n_b - 2 * ({needed('n_a', 'n_b')})""").select("a", "b").distinct(), "pairs")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``docs(doc_id, text)`` → one row per input row: ``doc_id``, ``n_shingles``,
     ``component_id`` and ``kept``.
@@ -166,7 +274,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     repeat an id are one document. A row without an id is kept, with a null component.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    profile, shingle_set = F.arrow_udf(_profile, _PROFILE), F.arrow_udf(_shingle_set, "array<bigint>")
+    profile = F.arrow_udf(_profile, _PROFILE)
     profiles = save(docs.select("doc_id", profile("text").alias("p")).select("doc_id", "p.*"), "profiles")
     same = ["n_shingles", "set_a", "set_b"]
     named = profiles.where("n_shingles > 0 and doc_id is not null")
@@ -178,9 +286,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                   .select("tree", F.expr(f"substring(signature, tree * {width} + 1, {width})").alias("prefix"), "doc_id"),
                   "forest")
     pairs = _candidates(forest)
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # The ids grow with the corpus, so they are merged with the texts at every size, never broadcast.
-    sets = save(docs.join(involved.hint("merge"), "doc_id", "left_semi").select("doc_id", shingle_set("text").alias("shingles")), "sets")
+    sets = _sets_of(pairs, docs)
     links = save(_confirmed(pairs, sets, percent), "links")
 
     starts = forest.select("tree", F.expr(f"substring(prefix, 1, {MIN_SHARED * _VALUE_BYTES})").alias("start"), "doc_id")
@@ -195,6 +301,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         pairs, links = tried.union(pairs), links.union(more)
         labels = save(_components(links), "components")
 
+    groups = first.select(F.col("first_id").alias("doc_id")).distinct().join(labels, "doc_id", "left") \
+        .select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+    pairs = _between_groups(docs, groups, percent)
+    if not pairs.isEmpty():
+        links = links.union(save(_confirmed(pairs, _sets_of(pairs, docs), percent), "links"))
+        labels = save(_components(links), "components")
+
     # Copies, and rows that repeat an id, are links too: each set's component is then the smallest over its rows.
     component = first.join(labels.withColumnRenamed("doc_id", "first_id"), "first_id", "left") \
         .select(*same, F.coalesce("component", "first_id").alias("component_id"))

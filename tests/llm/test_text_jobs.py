@@ -69,6 +69,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == {i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_among_many_documents_of_one_template(spark):
+    template, texts = [f"w{i}" for i in range(450)], []
+    for i in range(300):  # 0.86 alike with the other of a pair, 0.80 with all others
+        words = list(template)
+        words[200:212] = [f"pair{i % 150}x{k}" for k in range(12)]
+        words[300:329] = [f"own{i}x{k}" for k in range(29)]
+        texts.append(" ".join(words))
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()}
+    assert got == {i: i % 150 for i in range(300)}
+
+
 def test_no_documents(spark):
     none = _docs(spark, []).limit(0)
     assert near_dedup.near_duplicates(none).isEmpty()
