@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    copies = near_dedup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    """Keep one document, that with the smallest id, of each group that shares 80 percent or more."""
+    copies = near_dedup.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

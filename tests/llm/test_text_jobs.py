@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from parcelstar.llm import (
     bpe,
     lattice_lm,
@@ -80,6 +81,15 @@ def test_near_duplicates_among_many_documents_of_one_template(spark):
     assert got == {i: i % 150 for i in range(300)}
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(204)]
+    near, far = list(words), list(words)
+    near[100:114] = [f"near{i}" for i in range(14)]  # 182 of 218 runs of five words shared
+    far[100:124] = [f"far{i}" for i in range(24)]  # 172 of 228
+    docs = _docs(spark, [" ".join(x) for x in (words, near, far)])
+    assert {r.doc_id for r in corpus_pipeline.drop_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_no_documents(spark):
     none = _docs(spark, []).limit(0)
     assert near_dedup.near_duplicates(none).isEmpty()
