@@ -209,6 +209,14 @@ def test_language_model_rejects_signs_and_keeps_prose(spark):
     assert len(kept & set(range(200))) >= 198 and not kept & set(range(200, 205)) and {205, 206} <= kept
 
 
+def test_language_without_trusted_text_is_kept_unjudged(spark):
+    greek = _prose(14, 20, "το ποτάμι κυλά πέρα από παλιούς μύλους και πράσινα χωράφια".split())
+    docs = _docs(spark, _prose(10, 200) + greek * 2, ["en"] * 200 + ["el"] * 20 + [None] * 20)
+    judge = quality_lm.learn(docs, docs.where("doc_id < 150").select("doc_id", F.lit(1).alias("quality")))
+    got = docs.select("doc_id", judge.column(F.col("text"), F.col("lang")).alias("j")).select("doc_id", "j.*").collect()
+    assert all(r.judged == (r.doc_id < 200) and (r.kept or r.judged) for r in got)
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(12)
     vectors = [(i, [float(x) for x in rng.integers(-3, 4, 6) / 256]) for i in range(300)]  # many ties
