@@ -38,7 +38,7 @@ _END = "</w>"
 _NEVER = float("inf")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in the vocabulary file: bytes that are
     printable in Latin-1 stand for themselves, the others follow from code point 256."""
     own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -54,7 +54,7 @@ class PrefixEncoder:
             spec = json.load(file)
         self.vocabulary: dict[str, int] = spec["model"]["vocab"]
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._letters = str.maketrans(dict(enumerate(_byte_letters())))
+        self._letters = str.maketrans(dict(enumerate(byte_letters())))
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         ids = self.vocabulary
         self._rank = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(merges)}
