@@ -16,10 +16,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,35 +28,27 @@ from parcelstar.llm.bpe import byte_letters
 from parcelstar.llm.chunk_ids import text_groups
 from parcelstar.llm.tables import read, save
 
-MAX_WORDS = 200_000  # words that a worker remembers, some 300 bytes each
+BATCH = 4_000  # new words encoded at a time
+MAX_WORDS = 400_000  # words that a worker remembers, some 300 bytes each
 MAX_LENGTH = 40  # longer ones seldom return
 BROADCAST_LINKS = 2_000_000  # a larger dictionary is joined by shuffling, not sent to every executor
 
 _WORD_START = re.compile(r"(?<! ) (?=\S)")
+_WIDE_SPACE = re.compile(r" (?:\s|$)")
 _ALIGNED = "doc_id bigint, row bigint, n_a bigint, n_b bigint, groups string, links array<bigint>, times array<int>"
 _NO_TOKENS = (0, 0, b"", b"")
 
 
-def byte_ends(spans: Sequence[tuple[int, int]], sizes: Sequence[int]) -> list[int]:
-    """Where tokens end, in bytes. A span that begins where the last token ended and is as long as
-    its token's own bytes is taken as it is; otherwise the token covers part of a character, and its
-    bytes are counted on from the last end."""
-    ends, at = [], 0
-    for (start, end), size in zip(spans, sizes, strict=True):
-        at = end if start == at and end - start == size else at + size
-        ends.append(at)
-    return ends
+def byte_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes, from ``spans`` (start, end) and the lengths of the tokens' own bytes.
 
-
-def shared_groups(a_ends: Sequence[int], b_ends: Sequence[int]) -> list[tuple[slice, slice]]:
-    """Token ranges of both sides between the ends that they share."""
-    at_b = {end: i + 1 for i, end in enumerate(b_ends)}
-    groups, a, b = [], 0, 0
-    for i, end in enumerate(a_ends, 1):
-        if end in at_b:
-            groups.append((slice(a, i), slice(b, at_b[end])))
-            a, b = i, at_b[end]
-    return groups
+    A span as long as its token is taken as it is. Other tokens cover part of a character; from the
+    last clean end before them, their own bytes are counted on."""
+    clean = spans[:, 1] - spans[:, 0] == sizes
+    last = np.maximum.accumulate(np.where(clean, np.arange(len(sizes)), -1))
+    counted = np.cumsum(sizes)
+    before = np.where(last >= 0, spans[last, 1] - counted[last], 0)
+    return before + counted
 
 
 class Aligner:
@@ -76,53 +66,76 @@ class Aligner:
         values = {letter: i for i, letter in enumerate(byte_letters())}
         with open(path_a, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        self._a_bytes = {i: bytes(values[c] for c in token) for token, i in vocabulary.items() if all(c in values for c in token)}
+        a_bytes = {i: bytes(values[c] for c in token) for token, i in vocabulary.items() if all(c in values for c in token)}
         names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
-        self._b_bytes = [bytes([int(n[3:5], 16)]) if self._b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        b_bytes = [bytes([int(n[3:5], 16)]) if self._b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        # Special tokens of A never come up, so they have no bytes.
+        self._bytes = [a_bytes.get(i, b"") for i in range(max(vocabulary.values()) + 1)], b_bytes
+        self._sizes = [np.array([len(x) for x in side]) for side in self._bytes]
         self.by_word = not any("▁" in n.lstrip("▁") for n in names)
         self._known: dict[str, tuple | None] = {}
 
-    def groups(self, texts: list[str]) -> list[list[tuple[list[int], list[int]]] | None]:
-        """For each text, which begins with a space, its groups of ids; None if either side's tokens
-        don't spell the text."""
-        out = []
-        pieces = self._b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
-        for text, a, b in zip(texts, self._a.encode_batch(texts, add_special_tokens=False), pieces, strict=True):
-            data = text.encode()
-            a_ids, b_ids, b_spans = a.ids, [p.id for p in b.pieces], [(p.begin + 1, p.end + 1) for p in b.pieces]
-            if len(text) == 1:  # sentencepiece adds its space to no empty text
-                b_ids, b_spans = [self._b.piece_to_id("▁")], [(0, 1)]
-            a_parts, b_parts = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
-            if b"".join(a_parts) != data or b"".join(b_parts) != data:
-                out.append(None)
-                continue
-            b_spans[0] = (0, b_spans[0][1])
-            a_spans = a.offsets
-            if len(data) != len(text):
-                place = np.cumsum([0, *(len(c.encode()) for c in text)]).tolist()
-                a_spans = [(place[start], place[end]) for start, end in a_spans]
-            ends = byte_ends(a_spans, list(map(len, a_parts))), byte_ends(b_spans, list(map(len, b_parts)))
-            out.append([(a_ids[i], b_ids[j]) for i, j in shared_groups(*ends)])
-        return out
-
-    def _entry(self, groups: list[tuple[list[int], list[int]]] | None) -> tuple | None:
-        """Token counts, groups as text and packed links of a word."""
-        if groups is None:
-            return None
-        text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        # Repeated ids within a group are counted, not paired one by one.
-        links = [(a << 32 | b, n * m) for ids, others in groups
-                 for (a, n), (b, m) in product(Counter(ids).items(), Counter(others).items())]
-        return (sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), text.encode(),
-                np.array(links, dtype="<i8").tobytes())
+    def _encode(self, text: str) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and byte spans of both sides. The text begins with a space."""
+        a, b = self._a.encode(text, add_special_tokens=False), self._b.encode(text[1:], return_type="proto")
+        a_spans = np.array(a.offsets)
+        if not text.isascii():
+            sizes = (np.frombuffer(text.encode("utf-32-le"), "<u4")[:, None] >= np.array([0, 0x80, 0x800, 0x10000])).sum(axis=1)
+            a_spans = np.concatenate([[0], np.cumsum(sizes)])[a_spans]
+        # sentencepiece adds the space itself, but not to an empty text.
+        b_ids, b_spans = [p.id for p in b.pieces], [(p.begin + 1, p.end + 1) for p in b.pieces]
+        if not b_ids:
+            b_ids, b_spans = [self._b.piece_to_id("▁")], [(0, 1)]
+        b_spans[0] = (0, b_spans[0][1])
+        return [(np.array(a.ids), a_spans), (np.array(b_ids), np.array(b_spans))]
+
+    def _entries(self, words: list[str]) -> list[tuple | None]:
+        """Token counts, groups as text and packed links of words that may stand in one text."""
+        text = "".join(words)
+        sides = self._encode(text)
+        if any(b"".join(map(own.__getitem__, ids.tolist())) != text.encode() for own, (ids, _) in zip(self._bytes, sides, strict=True)):
+            half = len(words) // 2
+            return self._entries(words[:half]) + self._entries(words[half:]) if half else [None]
+        ids = [ids for ids, _ in sides]
+        ends = [byte_ends(spans, sizes[i]) for (i, spans), sizes in zip(sides, self._sizes, strict=True)]
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(cuts, e) for e in ends]
+        words_end = np.searchsorted(cuts, np.cumsum([len(w.encode()) for w in words])) + 1  # in groups
+
+        # Groups as text: the tokens of A and B in turn, each with the sign that follows it.
+        both = np.concatenate(group)
+        order = np.argsort(both, kind="stable")
+        signs = np.full(len(both), ",", dtype=object)
+        signs[np.searchsorted(group[0], np.arange(len(cuts)), side="right") - 1] = "|"
+        last = len(ids[0]) + np.searchsorted(group[1], np.arange(len(cuts)), side="right") - 1
+        signs[last] = ";"
+        signs[last[words_end - 1]] = "\n"
+        pieces = np.array([*map(str, np.concatenate(ids).tolist())], dtype=object) + signs
+        texts = "".join(pieces[order]).encode().split(b"\n")
+
+        # Links: repeated ids within a group are counted, not paired one by one.
+        (left, n), (right, m) = [np.unique(g << 32 | i, return_counts=True) for g, i in zip(group, ids, strict=True)]
+        per_group = np.bincount(right >> 32, minlength=len(cuts))
+        repeat = per_group[left >> 32]
+        first = np.cumsum(per_group) - per_group
+        partner = np.repeat(first[left >> 32] - np.cumsum(repeat) + repeat, repeat) + np.arange(repeat.sum())
+        links = np.stack([np.repeat(left << 32, repeat) | right[partner] & 0xFFFFFFFF, np.repeat(n, repeat) * m[partner]], axis=1)
+        packed = links.astype("<i8").tobytes()
+        links_end = 16 * np.searchsorted(np.repeat(left >> 32, repeat), words_end)
+        counts = [np.diff(np.searchsorted(g, words_end), prepend=0).tolist() for g in group]
+        starts = [0, *links_end[:-1].tolist()]
+        return [(a, b, t, packed[i:j]) for a, b, t, i, j in zip(*counts, texts, starts, links_end.tolist(), strict=False)]
 
     def texts(self, texts: list[str | None]) -> list[tuple]:
         """Token counts, groups and packed links of whole texts; no tokens where the sides differ."""
         words = [self._words(t) for t in texts]
         new = list(set().union(*words).difference(self._known))
+        # A word that ends in a space, or has white space after its first, needs a text of its own.
+        alone = [w for w in new if w[-1] == " " or w[1].isspace()]
+        joined = list(set(new).difference(alone))
         made: dict[str, tuple | None] = {}
-        for i in range(0, len(new), 2000):
-            made.update(zip(new[i:i + 2000], map(self._entry, self.groups(new[i:i + 2000])), strict=True))
+        for group in [joined[i:i + BATCH] for i in range(0, len(joined), BATCH)] + [[w] for w in alone]:
+            made.update(zip(group, self._entries(group), strict=True))
         out = []
         for text in words:
             entries = [made[w] if w in made else self._known[w] for w in text]
@@ -144,7 +157,8 @@ class Aligner:
             return []
         if not self.by_word:
             return [" " + text]
-        first, *others = _WORD_START.split(" " + text)
+        cut = _WORD_START.split if _WIDE_SPACE.search(" " + text) else lambda t: t.split(" ")
+        first, *others = cut(" " + text)
         return [first] * (first != "") + [" " + w for w in others]
 
 
