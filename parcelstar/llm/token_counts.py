@@ -249,8 +249,11 @@ def frequent_lengths(docs: DataFrame, path: str, entries: int = FREQUENT, sample
 
     keys, lengths = np.zeros(0, np.int64), np.zeros(0, np.int32)
     if token_library(path).starts is not None:
-        short = docs.select("doc_id", "text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
-        rows = bounded_sample(short, "doc_id", sample_docs).mapInArrow(most_frequent, "key bigint, n int").toArrow()
+        # Ids alone settle which documents are taken, so only those texts move.
+        place = F.xxhash64("doc_id")
+        last = bounded_sample(docs.select("doc_id"), "doc_id", sample_docs).agg(F.max(place)).first()[0]
+        texts = docs.where((place <= last) & F.octet_length("text").between(1, SAMPLE_BYTES)).select("text").limit(sample_docs)
+        rows = texts.mapInArrow(most_frequent, "key bigint, n int").toArrow()
         keys, lengths = rows["key"].to_numpy(), rows["n"].to_numpy()
     return docs.sparkSession.sparkContext.broadcast(Lookup(keys.view(np.uint64), lengths))
 
