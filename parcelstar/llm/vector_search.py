@@ -31,7 +31,7 @@ def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     table = table.sort_by("vec_id")
     ids = table["vec_id"].to_numpy()
     values = np.concatenate([np.asarray(c.flatten()) for c in table["v"].chunks]) if len(ids) else np.zeros(0, np.int64)
-    return ids, values.reshape(len(ids), -1)
+    return ids, values.reshape(len(ids), -1 if len(ids) else 0)
 
 
 def _best(queries: pa.Table, vectors: pa.Table, top: int) -> pa.Table:

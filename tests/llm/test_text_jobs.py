@@ -237,3 +237,10 @@ def test_preferences_share_the_prompt(spark):
     assert got[1].prompt == "<|user|>\nWhy?<|end|>\n" and got[1].chosen == "<|assistant|>\nBecause.<|end|>\n"
     assert [got[1].rejected[m.start:m.start + m.length] for m in got[1].rejected_mask] == ["No.<|end|>\n"]
     assert [(got[i].shared_turns, got[i].usable) for i in (1, 2, 3, 4)] == [(1, True), (2, False), (0, False), (1, False)]
+
+
+def test_top_products_without_queries(spark):
+    rows = [(1, [1.0, 2.0]), (2, [0.5, 1.0]), (50, [1.0]), (3, None)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    assert vector_search.top_products(vectors).collect() == []
+    assert vector_search.top_products(vectors.limit(0)).collect() == []
