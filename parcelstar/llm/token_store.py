@@ -57,7 +57,9 @@ def _ids(path: str) -> PieceIds:
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Encodings are large, so only some exist at a time.
+        return [np.array(e.ids, dtype="<u4").tobytes() for i in range(0, len(texts), 2000)
+                for e in tokenizer.encode_batch_fast(texts[i:i + 2000], add_special_tokens=False)]
 
     words = PieceIds(encode)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
