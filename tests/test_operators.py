@@ -63,7 +63,7 @@ def test_frequent_items_bound(spark):
     k = 100
     got = {r.item: (r.count_estimate, r.total) for r in frequent_items(df, "x", k).collect()}
     truth = Counter(v for v in values if v is not None)
-    n = sum(truth.values())
+    n = len(values)
     for item, (est, total) in got.items():
         assert total == n
         assert truth[item] - n / (k + 1) <= est <= truth[item]
