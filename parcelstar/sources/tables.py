@@ -100,6 +100,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     of UTC, so the session's clock is set to it."""
     ensure_utc(spark)
     reader = spark.read
+    if name == "landed_lines":
+        # An object may repeat a key; the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
