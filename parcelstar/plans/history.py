@@ -9,12 +9,14 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelstar.operators import dense_index, latest_per_key
 from parcelstar.plans.snapshot import clean, cleaned_records
 from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, publish_star
 from parcelstar.session import checkpoint_root, input_tag, warehouse_root
-from parcelstar.sources.tables import SOURCE_ORDER, property_records, read_table
+from parcelstar.sources.keyed_table import KeyedTable
+from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA, SOURCE_ORDER, property_records, read_table
 from parcelstar.sources.warehouse import Warehouse
 
 STATE_COLUMNS = ["id", "formattedAddress", "zipCode", "lastSaleDate", "lastSalePrice", "fetched_at",
@@ -87,10 +89,22 @@ def _canonical_map(c: str):
 TRACKED = ["lastSaleDate", "lastSalePrice", "owner", "ownerOccupied", "taxAssessment", "propertyTaxes"]
 
 
+_DELIVERY_SCHEMA = T.StructType([PROPERTY_RECORDS_SCHEMA[c] for c in ["id", *SOURCE_ORDER, *TRACKED]])
+_HISTORY_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("version", T.IntegerType()), T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType()), T.StructField("is_current", T.BooleanType()), PROPERTY_RECORDS_SCHEMA["lastSaleDate"],
+    PROPERTY_RECORDS_SCHEMA["lastSalePrice"], T.StructField("ownerNames", T.ArrayType(T.StringType())), PROPERTY_RECORDS_SCHEMA["ownerOccupied"]])
+
+
+def distinct_deliveries(records: DataFrame) -> DataFrame:
+    """Copies of a page once."""
+    return records.dropDuplicates(["page_no", "page_pos"])
+
+
 def history_versions(records: DataFrame) -> DataFrame:
     """One row per version of each property: a new version starts when any tracked value
     differs from the previous distinct delivery (nulls equal)."""
-    distinct_rows = records.dropDuplicates(["page_no", "page_pos"]).select(
+    distinct_rows = distinct_deliveries(records).select(
         "id", *SOURCE_ORDER, *TRACKED,
         F.to_json("owner").alias("_owner_k"), _canonical_map("taxAssessment").alias("_ta_k"),
         _canonical_map("propertyTaxes").alias("_pt_k"))
@@ -108,14 +122,37 @@ def history_versions(records: DataFrame) -> DataFrame:
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(wv).alias("valid_to"),
         "lastSaleDate", "lastSalePrice", F.col("owner.names").alias("ownerNames"), "ownerOccupied")
-    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(
-        "id", "version", "valid_from", "valid_to", "is_current", "lastSaleDate", "lastSalePrice",
-        "ownerNames", "ownerOccupied")
+    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(*_HISTORY_SCHEMA.names)
+
+
+class HistoryTable:
+    """Versions of every property, kept below ``path`` and extended by merging deliveries.
+
+    A late delivery can open a version in the middle of one that is stored, or move its start. So the
+    tracked values of all deliveries are kept next to the versions, and a merge makes the versions of
+    the buckets that it touches anew. Deliveries may come in parts, in any order and again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._deliveries = KeyedTable(spark, f"{path}/deliveries", _DELIVERY_SCHEMA)
+        self._versions = KeyedTable(spark, f"{path}/versions", _HISTORY_SCHEMA)
+
+    def merge(self, records: DataFrame) -> None:
+        """Append the versions that ``records`` open and close those that they end."""
+        number = self._deliveries.next_version()
+        touched = self._deliveries.merge(number, records, distinct_deliveries)
+        self._versions.replace(number, touched, history_versions(self._deliveries.read(buckets=touched)))
+
+    def read(self) -> DataFrame:
+        return self._versions.read()
 
 
 def property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned history per property with validity intervals."""
-    return history_versions(property_records(spark, tables_dir))
+    """Merge the feed into the stored history and return it: one row for each version of a property, with
+    the interval in which it held."""
+    table = HistoryTable(spark, f"{warehouse_root(spark)}/history/{input_tag(tables_dir)}")
+    table.merge(property_records(spark, tables_dir))
+    return table.read()
 
 
 # The investor whose acquisitions are tracked separately.
