@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstar.operators import dense_index, latest_per_key
+from parcelstar.functions import md5_key
+from parcelstar.operators import attach_key, dense_index, latest_per_key, null_safe_condition
 from parcelstar.plans.snapshot import clean, cleaned_records
 from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, publish_star
 from parcelstar.session import checkpoint_root, input_tag, warehouse_root
@@ -180,44 +181,49 @@ def _day_clean(rows: DataFrame) -> DataFrame:
     return clean(latest)
 
 
-def incremental_owner_dimension(records: DataFrame, cut_day: dt.date) -> DataFrame:
-    """Owner dimension built before ``cut_day`` and extended by every later day.
+def first_owner_dimension(records: DataFrame) -> DataFrame:
+    """Owner dimension of ``records``: natural key, ``owner_id`` and ``first_day``, the fetch day of the member's first row."""
+    nk, key = FULL_DIMENSIONS["owners_dim"]
+    star = build_full_star(cleaned_records(records))
+    first_rows = star.rows.select(F.col("src_ord").alias("_first_ord"), F.to_date("fetched_at").alias("first_day"))
+    return star.keyed_dims["owners_dim"].join(first_rows, "_first_ord").select(*nk, key, "first_day")
+
+
+def extend_owner_dimension(known: DataFrame, days: DataFrame) -> DataFrame:
+    """``known`` with the new members of cleaned later ``days``, numbered on from its largest key.
 
     Appending day by day numbers a new member after all members of earlier days, in order of
     its first row within its first day; computing each member's first day directly gives the
     same keys in one pass, without a loop over days."""
     nk, key = FULL_DIMENSIONS["owners_dim"]
-    before = records.where(F.to_date("fetched_at") < F.lit(cut_day))
-    base_star = build_full_star(cleaned_records(before))
-    # An initial member was added on the fetch day of its first row.
-    first_rows = base_star.rows.select(F.col("src_ord").alias("_first_ord"),
-                                       F.to_date("fetched_at").alias("first_day"))
-    base = base_star.keyed_dims["owners_dim"].join(first_rows, "_first_ord").select(*nk, key, "first_day")
-
-    later = _day_clean(records.where(F.to_date("fetched_at") >= F.lit(cut_day))) \
-        .where(F.col("sale_ts").isNotNull())
-    firsts = later.groupBy(*nk).agg(F.min(F.struct("fetch_day", *SOURCE_ORDER)).alias("_first"))
-    renamed = base.select(*[F.col(c).alias(f"_b_{c}") for c in nk])
-    new = firsts.join(renamed, [firsts[c].eqNullSafe(renamed[f"_b_{c}"]) for c in nk], "left_anti") \
-        .select(*nk, F.col("_first.fetch_day").alias("first_day"),
-                *[F.col(f"_first.{c}").alias(c) for c in SOURCE_ORDER])
-    offset = base.agg(F.coalesce(F.max(key), F.lit(0)).alias("_base_max"), F.lit(1).alias("_one"))
+    firsts = days.groupBy(*nk).agg(F.min(F.struct("fetch_day", *SOURCE_ORDER)).alias("_first"))
+    renamed = known.select(*[F.col(c).alias(f"_b_{c}") for c in nk])
+    new = firsts.join(renamed, null_safe_condition(firsts, renamed, [(c, f"_b_{c}") for c in nk]), "left_anti") \
+        .select(*nk, F.col("_first.fetch_day").alias("first_day"), *[F.col(f"_first.{c}").alias(c) for c in SOURCE_ORDER])
+    last = known.agg(F.max(key)).first()[0] or 0
     numbered = dense_index(new, ["first_day", *SOURCE_ORDER], "_n", carry=nk)
-    # ``offset`` is one row, so broadcasting it is bounded.
-    added = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(offset), "_one").select(
-        *nk, (F.col("_base_max") + F.col("_n")).cast("int").alias(key), "first_day")
-    out = base.unionByName(added)
-    return out.select("ownerName", F.col("ownerOccupied").cast("double").alias("ownerOccupied"), key, "first_day")
+    return known.unionByName(numbered.select(*nk, (F.col("_n") + last).cast("int").alias(key), "first_day"))
 
 
 def incremental_dimension_append(spark: SparkSession, tables_dir: str,
                                  cut_day: dt.date | None = None) -> DataFrame:
-    """Owner dimension extended day by day after ``cut_day`` (default: the middle fetch day)."""
+    """Store the owner dimension as of ``cut_day`` (default: the middle fetch day), extend the stored one by
+    every later day without renumbering it, and key the facts of those days: ``fetch_day``, ``id``, ``owner_id``."""
+    nk, key = FULL_DIMENSIONS["owners_dim"]
     records = property_records(spark, tables_dir)
     if cut_day is None:
         bounds = records.agg(F.min(F.to_date("fetched_at")).alias("lo"), F.max(F.to_date("fetched_at")).alias("hi")).first()
         cut_day = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    return incremental_owner_dimension(records, cut_day)
+    earlier = F.to_date("fetched_at") < F.lit(cut_day)
+    stored = Warehouse.default(spark, "owner_dimension")
+    first = stored.publish({"owners_dim": first_owner_dimension(records.where(earlier))}, label=f"before {cut_day}")
+    days = _day_clean(records.where(~earlier)).where(F.col("sale_ts").isNotNull())
+    release = stored.begin()
+    members = stored.write(release, "owners_dim", extend_owner_dimension(stored.read("owners_dim", first), days))
+    facts = attach_key(days, members.select(*nk, key), nk, key).select("fetch_day", md5_key("id").alias("id"), key)
+    stored.write(release, "fact_owners", facts)
+    stored.commit(release, f"from {cut_day}", ["owners_dim", "fact_owners"])
+    return members.select("ownerName", F.col("ownerOccupied").cast("double").alias("ownerOccupied"), key, "first_day")
 
 
 # ---------------------------------------------------------------- retractions

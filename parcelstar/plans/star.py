@@ -11,6 +11,8 @@ for undated records; the fact has twelve columns and names the features key ``fe
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,13 @@ from parcelstar.sources.tables import property_records
 from parcelstar.session import checkpoint_root
 from parcelstar.sources.warehouse import Warehouse
 
+# Longest texts, in characters, that the warehouse's columns take.
+FULL_WIDTHS = {"location_dim": {"county": 300, "state": 200, "city": 200}}
+COMPACT_WIDTHS = {
+    "location_dim": {"county": 300, "formattedAddress": 300, "state": 200, "city": 200},
+    "date_dim": {"monthName": 100},
+}
+
 TAX_YEARS = ("2021", "2022", "2023")
 
 # Natural key and surrogate key name of each dimension of the full star.
@@ -157,6 +166,14 @@ def build_compact_star(cleaned: DataFrame) -> Star:
     return Star(keyed, COMPACT_DIMENSIONS, _compact_fact, cleaned, {"fact_builder": _compact_fact, "profile": "compact"})
 
 
+def over_width(star: Star) -> DataFrame:
+    """``table``, ``key``, ``column`` and ``length`` of every text too long for its column."""
+    found = [star.dimension(name).select(F.lit(name).alias("table"), F.col(star.spec[name][1]).alias("key"), F.lit(c).alias("column"),
+                                         F.length(c).alias("length")).where(F.col("length") > width)
+             for name, limits in FULL_WIDTHS.items() if name in star.spec for c, width in limits.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 def full_star(spark: SparkSession, tables_dir: str) -> Star:
     return build_full_star(cleaned_records(property_records(spark, tables_dir)))
 
@@ -202,13 +219,40 @@ def lookup_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- builds
 
+def within_widths(df: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Rows whose texts all fit; null texts do."""
+    return df.where(reduce(and_, [F.coalesce(F.length(c) <= w, F.lit(True)) for c, w in limits.items()], F.lit(True)))
+
+
+def publish_compact_star(star: Star, warehouse: Warehouse, label: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Build the compact star's tables and publish what their columns take: members with a longer text are
+    left out, and so are the facts that point at them. Keys stay as built. Returns the complete tables
+    and the published ones."""
+    from parcelstar.plans.integrity import assert_star_valid
+
+    release = warehouse.begin()
+    keyed = {name: warehouse.write(release, f"_keyed/{name}", df) for name, df in star.keyed_dims.items()}
+    complete = Star(keyed, star.spec, _compact_fact, star.rows, star.extra)
+    built = {name: complete.dimension(name) for name in star.spec}
+    built["fact_table"] = complete.fact_source = warehouse.write(release, "_built/fact_table", complete.fact)
+    assert_star_valid(complete)
+    published, fact = {}, built["fact_table"]
+    for name, (_, key) in star.spec.items():
+        published[name] = warehouse.write(release, name, within_widths(built[name], COMPACT_WIDTHS.get(name, {})))
+        fact = fact.join(published[name].select(key), key, "left_semi")
+    published["fact_table"] = warehouse.write(release, "fact_table", fact.select(*COMPACT_FACT_COLUMNS))
+    warehouse.commit(release, label, list(published))
+    return built, published
+
+
 def publish_star(star: Star, warehouse: Warehouse, label: str, check: bool = True) -> str:
     """Write, validate and commit the star as one release.
 
     Keyed dimensions are written first and read back, so the fact's lookups read stored
     dimensions instead of recomputing them; the cleaned rows were written once when the star
     was set up. Keys are checked before the commit, so
-    an invalid build is never visible to readers.
+    an invalid build is never visible to readers. Texts that are longer than a warehouse column
+    don't stop a release; they are listed in its table ``over_width``.
     """
     from parcelstar.plans.integrity import assert_star_valid
 
@@ -222,6 +266,7 @@ def publish_star(star: Star, warehouse: Warehouse, label: str, check: bool = Tru
     fact = warehouse.write(release, "fact_table", stored_star.fact)
     if check:
         assert_star_valid(Star(stored, star.spec, fact, rows, star.extra))
+        warehouse.write(release, "over_width", over_width(stored_star))
     return warehouse.commit(release, label, [*star.spec, "fact_table"])
 
 
@@ -247,12 +292,10 @@ def star_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact build: location, features and date dimensions and the twelve-column fact,
-    keeping undated records (they share the all-null date member). Width limits of the
-    compact warehouse are enforced when loading (see ``publish.star_compact_load``)."""
-    star = compact_star(spark, tables_dir)
-    wh = Warehouse.default(spark, "star_compact")
-    release = publish_star(star, wh, label="star_compact")
-    return wh.read("fact_table", release)
+    keeping undated records (they share the all-null date member). The complete fact is returned;
+    the published tables lack what is too long for their columns."""
+    built, _ = publish_compact_star(compact_star(spark, tables_dir), Warehouse.default(spark, "star_compact"), "star_compact")
+    return built["fact_table"]
 
 
 # ---------------------------------------------------------------- DuckDB statements (tests)
