@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -26,78 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.llm.lookup import Lookup
+from parcelstar.llm.pre_tokens import byte_level_starts, pretoken_hashes, space_starts, stretches
 from parcelstar.llm.tables import bounded_sample, read
-from parcelstar.llm.text_hashes import byte_slices, mix
 
 FREQUENT = 1 << 16  # pre-tokens in the broadcast table, 24 bytes each
 SAMPLE_DOCS = 4_000  # documents that it is taken from
 SAMPLE_BYTES = 1 << 16  # longest of them
 MAX_CACHED = 2_000_000  # pre-tokens that a worker remembers, 12 bytes each
-MAX_LENGTH = 40  # bytes of a pre-token in either tier; longer ones seldom return
-STRETCH = 1 << 21
-
-_WEIGHTS = np.random.default_rng(7).integers(1, 1 << 63, MAX_LENGTH, dtype=np.uint64) | np.uint64(1)
-# Every tokenizer here begins a pre-token at a single space between two visible characters.
-_BETWEEN_WORDS = re.compile(rb"[!-~] (?=[!-~])")
-_SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(5)
-
-
-@cache
-def _classes() -> np.ndarray:
-    """Class of each code point. Those that this Unicode version doesn't assign are unknown: the
-    tokenizer's version may know them."""
-    kinds = {"L": _LETTER, "N": _NUMBER, "C": _OTHER, "M": _OTHER, "P": _OTHER, "S": _OTHER, "Z": _SPACE}
-    names = list(map(unicodedata.category, map(chr, range(0x110000))))
-    known = {name: kinds[name[0]] for name in set(names)} | {"Cn": _UNKNOWN}
-    out = np.array([known[name] for name in names], dtype=np.uint8)
-    out[[9, 10, 11, 12, 13, 0x85]] = _SPACE
-    return out
-
-
-def _byte_level_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where pre-tokens begin, and the rows with unknown characters.
-
-    Runs of letters, of numbers and of other signs take one space before them along. The last
-    character of white space before them stands alone unless it is that space. An apostrophe that
-    begins a run takes the letters of an English contraction.
-    """
-    at = np.flatnonzero((data & 0xC0) != 0x80)
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-    kind = _classes()[points]
-    first = np.zeros(len(at) + 1, dtype=bool)
-    first[np.searchsorted(at, bounds)] = True
-    last, first = first[1:], first[:-1]
-    change = first.copy()
-    change[1:] |= kind[1:] != kind[:-1]
-    after_blank = np.zeros(len(at), dtype=bool)
-    after_blank[1:] = (points[:-1] == 32) & ~first[1:]
-    visible = kind != _SPACE
-    ends_space = np.zeros(len(at), dtype=bool)
-    ends_space[:-1] = visible[1:] & ~last[:-1]
-    starts = np.where(visible, change & ~after_blank, change | ends_space)
-
-    marks = np.flatnonzero(starts & (points == 39))
-    marks = marks[marks + 1 < len(at)]
-    marks = marks[~last[marks]]
-    one = np.isin(points[marks + 1], [ord(c) for c in "stmd"])
-    padded = np.append(points, 0)
-    pairs = np.where(last[marks + 1], 0, padded[marks + 1] * 128 + padded[marks + 2])
-    two = np.isin(pairs, [ord(a) * 128 + ord(b) for a, b in ("re", "ve", "ll")])
-    for found, size in ((marks[one], 2), (marks[two], 3)):
-        starts[found + 1] = False
-        rest = found + size
-        rest = rest[rest < len(at)]
-        starts[rest[kind[rest] == _LETTER]] = True
-    unknown = np.searchsorted(bounds, at[kind == _UNKNOWN], side="right") - 1
-    return at[starts], np.unique(unknown)
-
-
-def _space_starts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of spaces begin, which the words after them take along."""
-    starts = data == 32
-    starts[1:] &= data[:-1] != 32
-    starts[bounds[:-1][bounds[:-1] < len(data)]] = True
-    return np.flatnonzero(starts), np.zeros(0, dtype=np.int64)
 
 
 class CountCache:
@@ -151,7 +84,7 @@ def token_library(path: str) -> TokenLibrary:
             # The library puts a space before every text but an empty one.
             return [len(ids) or 1 for ids in pieces.encode([t[1:] for t in texts], return_type=int, num_threads=1)]
 
-        return TokenLibrary(lengths, _space_starts if apart else None, lead=" ")
+        return TokenLibrary(lengths, space_starts if apart else None, lead=" ")
 
     from tokenizers import Tokenizer
 
@@ -164,36 +97,13 @@ def token_library(path: str) -> TokenLibrary:
     apart = spec["normalizer"] is None and cutter.get("type") == "ByteLevel" \
         and cutter["use_regex"] and not cutter["add_prefix_space"]
     return TokenLibrary(lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                        _byte_level_starts if apart else None,
+                        byte_level_starts if apart else None,
                         [t.content for t in tokenizer.get_added_tokens_decoder().values()])
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges up to ``MAX_LENGTH`` bytes, 0 for longer ones."""
-    sizes = ends - starts
-    place = np.arange(len(data)) - np.repeat(starts, sizes)
-    terms = (data.astype(np.uint64) + np.uint64(1)) * _WEIGHTS[np.minimum(place, MAX_LENGTH - 1)]
-    return np.where(sizes <= MAX_LENGTH, mix(np.add.reduceat(terms, starts) + sizes.astype(np.uint64)) | np.uint64(1), np.uint64(0))
-
-
-def _stretches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Bytes of some rows at a time, with their bounds. A very long text comes in several stretches,
-    cut between words."""
-    for row, data, bounds in byte_slices(texts, STRETCH):
-        while len(data) > 2 * STRETCH:
-            cut = _BETWEEN_WORDS.search(data, STRETCH)
-            if cut is None:
-                break
-            yield row, data[:cut.start() + 1], np.array([0, cut.start() + 1])
-            data = data[cut.start() + 1:]
-            bounds = np.array([0, len(data)])
-        if len(data):
-            yield row, data, bounds
-
-
 def _lengths(library: TokenLibrary, table: Lookup, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     ends = np.append(starts[1:], len(data))
-    hashes = _hashes(data, starts, ends)
+    hashes = pretoken_hashes(data, starts, ends)
     out = table.get(hashes, 0).astype(np.int64)
     long = np.flatnonzero(hashes == 0)
     out[long] = library.count([data[starts[i]:ends[i]].tobytes().decode() for i in long]) if len(long) else 0
@@ -220,7 +130,7 @@ def token_counts(texts: pa.Array, library: TokenLibrary, table: Lookup) -> np.nd
         whole = filled
     else:
         led = pc.if_else(filled, pc.binary_join_element_wise(library.lead, texts, ""), "") if library.lead else texts
-        for row, data, bounds in _stretches(led):
+        for row, data, bounds in stretches(led):
             starts, unknown = library.starts(data, bounds)
             whole[row + unknown] = True
             sums = np.concatenate([[0], np.cumsum(_lengths(library, table, data, starts))])
@@ -235,10 +145,10 @@ def frequent_lengths(docs: DataFrame, path: str, entries: int = FREQUENT, sample
     def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, seen, texts, counts = token_library(path), np.zeros(0, np.uint64), [], np.zeros(0, np.int64)
         for batch in batches:
-            for _, data, bounds in _stretches(batch["text"]):
+            for _, data, bounds in stretches(batch["text"]):
                 starts, _ = library.starts(data, bounds)
                 ends = np.append(starts[1:], len(data))
-                hashes, first, n = np.unique(_hashes(data, starts, ends), return_index=True, return_counts=True)
+                hashes, first, n = np.unique(pretoken_hashes(data, starts, ends), return_index=True, return_counts=True)
                 texts += [data[starts[i]:ends[i]].tobytes() for i in first]
                 seen, at, where = np.unique(np.concatenate([seen, hashes]), return_index=True, return_inverse=True)
                 texts = [texts[i] for i in at]

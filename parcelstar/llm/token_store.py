@@ -10,65 +10,104 @@ small sum over stretches turns that into a place in the corpus.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelstar.llm.chunk_ids import PieceIds, text_groups
+from parcelstar.llm.chunk_ids import text_groups
 from parcelstar.llm.id_codec import pack, unpack
+from parcelstar.llm.pre_tokens import byte_level_starts, pretoken_hashes, stretches
 from parcelstar.llm.tables import read
 from parcelstar.session import scratch_path
 
 END_ID = 0
 _SEGMENT = "stretch int, first_id bigint, doc_ids array<bigint>, lengths array<int>, packed binary"
-_SPACES = re.compile(r" \s")
-# Where the tokenizer cuts a text into words.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+MAX_CACHED = 1_000_000  # pre-tokens that a worker remembers, some 30 bytes each
 
 
-def _pieces(text: str | None) -> list[str]:
-    """Parts that the tokenizer never joins: it cuts before a space that a sign follows.
+class TextEncoder:
+    """Ids of whole texts by a byte-level vocabulary of the tokenizers library.
 
-    A part stands for itself with the space before it. The first has none, which a space marks.
+    The ids of all pre-tokens met so far lie in one array, and their hashes tell where. When there are
+    too many, the worker starts over.
     """
-    if not text:
-        return []
-    if _SPACES.search(text):
-        return [" " + text]
-    first, *others = text.split(" ")
-    return [" " + first, *others]
 
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-@cache
-def _ids(path: str) -> PieceIds:
-    from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    def _forget(self) -> None:
+        self._keys, self._starts, self._sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids = np.zeros(0, "<u4")
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         # Encodings are large, so only some exist at a time.
-        return [np.array(e.ids, dtype="<u4").tobytes() for i in range(0, len(texts), 2000)
-                for e in tokenizer.encode_batch_fast(texts[i:i + 2000], add_special_tokens=False)]
-
-    words = PieceIds(encode)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        return [np.array(e.ids, dtype="<u4") for i in range(0, len(texts), 2000)
+                for e in self._tokenizer.encode_batch_fast(texts[i:i + 2000], add_special_tokens=False)]
+
+    def _stretch(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive pre-tokens, and how many each has."""
+        if len(self._keys) > MAX_CACHED:
+            self._forget()
+        ends = np.append(starts[1:], len(data))
+        hashes = pretoken_hashes(data, starts, ends)
+        # Long pre-tokens have no hash. Even numbers stand for them here, as hashes are odd.
+        hashes = np.where(hashes == 0, np.arange(len(starts), dtype=np.uint64) << np.uint64(1), hashes)
+        keys, some, where = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
+        known = self._keys[at] == keys if len(self._keys) else np.zeros(len(keys), bool)
+        begin, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int32)
+        begin[known], size[known] = self._starts[at[known]], self._sizes[at[known]]
+        new = np.flatnonzero(~known)
+        if len(new):
+            made = self._encode([data[starts[i]:ends[i]].tobytes().decode() for i in some[new]])
+            size[new] = [len(x) for x in made]
+            begin[new] = len(self._ids) + np.cumsum(size[new]) - size[new]
+            self._ids = np.concatenate([self._ids, *made])
+            kept = new[keys[new] % np.uint64(2) == 1]
+            place = np.searchsorted(self._keys, keys[kept])
+            self._keys, self._starts, self._sizes = (np.insert(old, place, add[kept]) for old, add in (
+                (self._keys, keys), (self._starts, begin), (self._sizes, size)))
+        sizes = size[where]
+        first = np.cumsum(sizes) - sizes
+        return self._ids[np.repeat(begin[where] - first, sizes) + np.arange(sizes.sum())], sizes
+
+    def texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null and empty texts have none."""
+        texts = texts.fill_null("")
+        parts: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
+        whole = np.zeros(len(texts), dtype=bool)
+        for mark in self._special:
+            whole |= np.asarray(pc.match_substring(texts, mark))
+        for row, data, bounds in stretches(texts):
+            starts, unknown = byte_level_starts(data, bounds)
+            whole[row + unknown] = True
+            ids, sizes = self._stretch(data, starts)
+            cuts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, bounds)].tolist()
+            for i, (a, b) in enumerate(pairwise(cuts), row):
+                parts[i].append(ids[a:b])
+        for i in np.flatnonzero(whole).tolist():
+            parts[i] = self._encode([texts[i].as_py()])
+        return [np.concatenate(p) if len(p) > 1 else p[0] if p else np.zeros(0, "<u4") for p in parts]
 
-    def by_word(pieces: list[str]) -> list[bytes]:
-        texts = [p[1:] if p[:1] == " " else " " + p for p in pieces]
-        return words.texts([[t] if any(s in t for s in special) else _WORD.findall(t) for t in texts])
 
-    return PieceIds(by_word)
+@cache
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
@@ -78,16 +117,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
     the order of their texts.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretch, at, end = TaskContext.get().partitionId(), 0, np.uint32(END_ID).tobytes()
+        stretch, at, end = TaskContext.get().partitionId(), 0, np.array([END_ID], dtype="<u4")
         for batch in batches:
             for a, b in text_groups(batch["text"]):
-                ids = [x + end for x in _ids(tokenizer).texts([_pieces(t) for t in batch["text"][a:b].to_pylist()])]
-                lengths = [len(x) // 4 for x in ids]
+                ids = [part for x in _encoder(tokenizer).texts(batch["text"][a:b]) for part in (x, end)]
+                lengths = [len(x) + 1 for x in ids[::2]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([stretch], pa.int32()), pa.array([at], pa.int64()),
                      pa.array([batch["doc_id"][a:b].to_pylist()], pa.list_(pa.int64())),
                      pa.array([lengths], pa.list_(pa.int32())),
-                     pa.array([pack(np.frombuffer(b"".join(ids), "<u4"))], pa.binary())],
+                     pa.array([pack(np.concatenate(ids))], pa.binary())],
                     ["stretch", "first_id", "doc_ids", "lengths", "packed"])
                 at += sum(lengths)
 
@@ -98,17 +137,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str) -> None:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Per document of a written folder: ``doc_id``, ``start`` (ids before it in the corpus),
-    ``ids``."""
+    ``ids``, and ``crc32``, the unsigned checksum of the ids as little-endian unsigned 32-bit integers."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 lengths = np.asarray(batch["lengths"][i].values)
                 ends = np.cumsum(lengths)
+                ids = unpack(batch["packed"][i].as_py()).astype("<u4")
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - lengths, ends, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_ids"][i].values, pa.array(batch["start"][i].as_py() + ends - lengths),
                      pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                              pa.array(unpack(batch["packed"][i].as_py()).view(np.int32)))],
-                    ["doc_id", "start", "ids"])
+                                              pa.array(ids.view(np.int32))), pa.array(sums, pa.int64())],
+                    ["doc_id", "start", "ids", "crc32"])
 
     segments = spark.read.schema(_SEGMENT).parquet(path)
     before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,16 +157,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                  .select("stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")))
     return (segments.join(F.broadcast(stretches), "stretch")  # a row for each task that wrote
             .select("doc_ids", "lengths", "packed", (F.col("before") + F.col("first_id")).alias("start"))
-            .mapInArrow(documents, "doc_id bigint, start bigint, ids array<int>"))
-
-
-def ids_crc32(ids: F.Column) -> F.Column:
-    """Unsigned crc32 of the ids as little-endian unsigned 32-bit integers."""
-    def crc(lists: pa.Array) -> pa.Array:
-        values, offsets = np.asarray(lists.values).astype("<i4"), np.asarray(lists.offsets)
-        return pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.int64())
-
-    return F.arrow_udf(crc, "bigint")(ids)
+            .mapInArrow(documents, "doc_id bigint, start bigint, ids array<int>, crc32 bigint"))
 
 
 def stored_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -137,4 +169,4 @@ def stored_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
     write_tokens(read(spark, tables_dir, "documents"), path,
                  os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_tokens(spark, path).select("doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"),
-                                           ids_crc32(F.col("ids")).alias("ids_crc32"))
+                                           F.col("crc32").alias("ids_crc32"))

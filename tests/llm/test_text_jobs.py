@@ -244,3 +244,15 @@ def test_top_products_without_queries(spark):
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     assert vector_search.top_products(vectors).collect() == []
     assert vector_search.top_products(vectors.limit(0)).collect() == []
+
+
+def test_text_encoder_equals_the_library(monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder, rng = Tokenizer.from_file(path), token_store.TextEncoder(path), random.Random(8)
+    signs = ["a", "s", "ll", "é", "9", "'", ".", " ", "  ", "\n", "🙂", "漢", "<|endoftext|>", "x" * 50]
+    monkeypatch.setattr(token_store, "MAX_CACHED", 500)  # forgets several times
+    for _ in range(20):
+        texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(200)] + [None]
+        want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [x.tolist() for x in encoder.texts(pa.array(texts))] == want

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from parcelstar.llm import token_counts
+from parcelstar.llm import pre_tokens, token_counts
 from parcelstar.llm.lookup import Lookup
 
 # Made-up texts with what a tokenizer treats specially.
@@ -34,7 +34,7 @@ def test_counts_equal_the_library(name, monkeypatch):
     rng = random.Random(5)
     texts = ODD + ["".join(rng.choices(SIGNS, k=rng.randint(1, 30))) for _ in range(3000)]
     texts.append(" ".join("".join(rng.choices(SIGNS[:6], k=4)) for _ in range(3000)))
-    monkeypatch.setattr(token_counts, "STRETCH", 1000)
+    monkeypatch.setattr(pre_tokens, "STRETCH", 1000)
     library = token_counts.token_library(os.path.join(os.environ["TOKENIZER_DIR"], name))
     empty = Lookup(np.zeros(0, np.uint64), np.zeros(0, np.int32))
     want = _library_counts(name, texts)
