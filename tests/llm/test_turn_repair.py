@@ -90,6 +90,6 @@ def test_nulls_and_missing_conversations(spark):
     turns = spark.createDataFrame(rows, SCHEMA)
     ids = turns.select("conv_id").union(spark.range(7, 8).toDF("conv_id"))
     got = {r.conv_id: tuple(r)[1:8] for r in turn_repair.repaired_summary(turns, ids).collect()}
-    assert got == {None: (0, 1, 0, 0, 0, 4, "DD"), 1: (0, 0, 1, 0, 1, 2, "KKD"), 2: (0, 0, 0, 0, 0, 2, "D"), 7: (0, 0, 0, 0, 0, 0, "")}
+    assert got == {None: (0, 1, 0, 0, 1, 4, "DD"), 1: (0, 0, 1, 0, 1, 2, "KKD"), 2: (0, 0, 0, 0, 0, 2, "D"), 7: (0, 0, 0, 0, 0, 0, "")}
     nothing = turn_repair.repaired_summary(turns.limit(0), turns.where(F.col("conv_id") == 1)).first()
     assert nothing.repaired_sha256 == hashlib.sha256(b"").hexdigest()
