@@ -21,8 +21,8 @@ from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +126,8 @@ class PrefixEncoder:
 
     def words(self, piece: str) -> list[str]:
         """The words of text without white space. Added tokens are words with a mark before them."""
+        if piece.isascii() and piece.isalpha():
+            return [piece.lower()]
         if any(t in piece for t in self.added):
             parts = regex.split("(" + "|".join(map(regex.escape, self.added)) + ")", piece)
             return [w for p in parts for w in ([" " + p] if p in self.added else self.words(p))]
@@ -152,10 +154,10 @@ def _encoder(path: str) -> tuple[PrefixEncoder, PieceIds]:
 
 
 @cache
-def _token_texts(path: str) -> np.ndarray:
+def _token_texts(path: str) -> pa.Array:
     encoder = _encoder(path)[0]
     tokens = {**{i: t for t, i in encoder.vocabulary.items()}, **{i: t for t, i in encoder.added.items()}}
-    return np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
+    return pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
 
 
 def encode(text: F.Column, path: str) -> F.Column:
@@ -173,9 +175,7 @@ def decode(ids: F.Column, path: str) -> F.Column:
     """The text of an array of ids: its tokens with a space between them. The vocabulary names no
     decoder, so word ends stay visible."""
     def text(lists: pa.Array) -> pa.Array:
-        tokens, values = _token_texts(path), np.asarray(lists.values)
-        offsets = np.asarray(lists.offsets)
-        return pa.array([" ".join(tokens[values[a:b]]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, _token_texts(path).take(lists.values)), " ")
 
     return F.arrow_udf(text, "string")(ids)
 
