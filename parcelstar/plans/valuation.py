@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstar.functions import parse_sale_ts
+from parcelstar.llm.tables import save
 from parcelstar.operators.nearest import nearest_on_sphere
 from parcelstar.plans.snapshot import cleaned_records
 from parcelstar.sources.tables import SOURCE_ORDER, property_records
@@ -25,16 +26,16 @@ def comparables(properties: DataFrame, n: int = COMPARABLES) -> DataFrame:
     """Cleaned ``properties`` → for each that has a place, its ``n`` nearest sold ones of the same type, by
     ``rank``. Coordinates of exactly 0, 0 stand for no place."""
     lat, lon = F.col("latitude"), F.col("longitude")
-    located = properties.where(_finite(lat) & _finite(lon) & ~((lat == 0) & (lon == 0))).select(
-        "id", F.col("propertyType").alias("kind"), lat.alias("lat"), lon.alias("lon"), "lastSalePrice", "sale_ts")
-    sold = located.where(F.col("sale_ts").isNotNull() & _finite(F.col("lastSalePrice")) & (F.col("lastSalePrice") > 0))
+    located = save(properties.where(_finite(lat) & _finite(lon) & ~((lat == 0) & (lon == 0))).select(
+        "id", F.col("propertyType").alias("kind"), lat.alias("lat"), lon.alias("lon"), "lastSalePrice", "sale_ts"), "located")
+    sold = located.where(F.col("sale_ts").isNotNull() & _finite(F.col("lastSalePrice")) & (F.col("lastSalePrice") > 0)).select(
+        "kind", "lat", "lon", "id", F.col("lastSalePrice").alias("price"), F.to_date("sale_ts").alias("sold_on"))
     # One more than asked for: a sold property is among its own neighbours.
     near = nearest_on_sphere(located, sold, n + 1)
     others = F.slice(F.filter("nearest", lambda c: c["id"] != F.col("id")), 1, n)
-    ranked = located.join(near, ["kind", "lat", "lon"]).select("id", F.posexplode(others).alias("place", "c"))
-    prices = sold.select(F.col("id").alias("comp_id"), F.col("lastSalePrice").alias("comp_price"), F.to_date("sale_ts").alias("comp_sale_date"))
-    return (ranked.select("id", (F.col("place") + 1).alias("rank"), F.col("c.id").alias("comp_id"), F.col("c.km").alias("distance_km"))
-            .join(prices, "comp_id").select("id", "rank", "comp_id", "distance_km", "comp_price", "comp_sale_date"))
+    return (located.join(near, ["kind", "lat", "lon"]).select("id", F.posexplode(others).alias("place", "c"))
+            .select("id", (F.col("place") + 1).alias("rank"), F.col("c.id").alias("comp_id"), F.col("c.km").alias("distance_km"),
+                    F.col("c.price").alias("comp_price"), F.col("c.sold_on").alias("comp_sale_date")))
 
 
 def comparable_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

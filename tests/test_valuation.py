@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from parcelstar.operators import nearest
 from parcelstar.operators.nearest import nearest_on_sphere
 from parcelstar.plans import snapshot, valuation
 from tests.oracle import assert_same, duck
@@ -34,6 +36,23 @@ def test_nearest_equals_comparing_all(spark):
         assert [(round(km, 9), i) for km, i in near] == want
 
 
+def test_nearest_in_a_dense_town(spark):
+    """Tiles hold about equally many candidates, however dense a town is, and neighbours across their edges are found."""
+    rng = random.Random(2)
+    rows = [("A", 40 + rng.gauss(0, .001), -100 + rng.gauss(0, .001), f"p{i:04d}") for i in range(3000)]
+    rows += [("A", 40 + rng.gauss(0, 5), -100 + rng.gauss(0, 5), f"q{i:04d}") for i in range(300)]
+    held = spark.createDataFrame(rows, "kind string, lat double, lon double, id string")
+    strips = nearest._cuts(held, ["kind"], "lat", F.sqrt(F.count(F.lit(1)) / 100))
+    in_strips = held.join(strips, "kind").withColumn("strip", F.size(F.filter("lat_cuts", lambda v: v <= F.col("lat"))))
+    tiled = nearest._tiled(held, strips, nearest._cuts(in_strips, ["kind", "strip"], "lon", F.count(F.lit(1)) / 100))
+    sizes = [r["count"] for r in tiled.groupBy("tile").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 120
+    got = {(r.lat, r.lon): [n.id for n in r.nearest] for r in nearest_on_sphere(held, held, 4, tile_rows=100).collect()}
+    assert len(got) == len(rows)
+    for _, lat, lon, _ in rows[::37] + rows[-20:]:
+        assert got[lat, lon] == [i for _, i in sorted((_km((lat, lon), r[1:3]), r[3]) for r in rows)[:4]]
+
+
 def test_comparable_sales(spark, sf001):
     got = valuation.comparable_sales(spark, sf001).collect()
     rows = duck(sf001, snapshot.CLEAN_SNAPSHOT_CTES + """SELECT id, latitude AS lat, longitude AS lon, propertyType AS kind, lastSalePrice AS price,
