@@ -24,10 +24,11 @@ _STATE_SCHEMA = T.StructType([PROPERTY_RECORDS_SCHEMA[c] for c in STATE_COLUMNS]
                              + [T.StructField("deliveries", T.LongType()), T.StructField("first_fetched_at", T.TimestampType())])
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Record files of the landing zone as a stream with the declared schema."""
-    return (spark.readStream.schema(PROPERTY_RECORDS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Record files of the landing zone as a stream with the declared schema. Without ``files_per_batch`` all that
+    has landed makes one batch."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(PROPERTY_RECORDS_SCHEMA).options(**limit).parquet(landing_dir)
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -48,7 +49,7 @@ def _latest_state(rows: DataFrame) -> DataFrame:
 
 
 def ingest_current_state(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int | None = 1) -> None:
     """Run (or resume) the ingestion of ``landing_dir`` into ``target``, which holds one row an id: its latest
     delivery, how often it was delivered, and when first."""
     table = KeyedTable(spark, target, _STATE_SCHEMA)
@@ -66,7 +67,7 @@ def read_current_state(spark: SparkSession, target: str) -> DataFrame:
 
 # ---------------------------------------------------------------- counts by fetch day
 
-def count_deliveries(spark: SparkSession, landing_dir: str, checkpoint: str, files_per_batch: int = 1) -> None:
+def count_deliveries(spark: SparkSession, landing_dir: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
     """Run (or resume) a streaming count of every delivery in ``landing_dir``.
 
     The counts live in the stream's own state, one small row for each delivery, since copies of a page
@@ -94,7 +95,7 @@ _PAGES = "page_no bigint, fetched_at timestamp, landed_at timestamp, records big
 
 
 def judge_pages(spark: SparkSession, landing_dir: str, target: str, checkpoint: str, lateness: str = "1 day",
-                files_per_batch: int = 1) -> None:
+                files_per_batch: int | None = 1) -> None:
     """Compare every page with the watermark at its arrival: the latest fetch time of earlier batches, less
     ``lateness``. That is when a stream with this watermark would discard it."""
     def judge(batch: DataFrame, batch_id: int) -> None:

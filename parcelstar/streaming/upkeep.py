@@ -75,7 +75,7 @@ class LiveStar:
         return dimension_output(name, self.members(name), FULL_DIMENSIONS[name][1])
 
 
-def keep_star(spark: SparkSession, landing_dir: str, path: str, checkpoint: str, files_per_batch: int = 1) -> LiveStar:
+def keep_star(spark: SparkSession, landing_dir: str, path: str, checkpoint: str, files_per_batch: int | None = 1) -> LiveStar:
     """Run (or resume) the upkeep of the star at ``path`` with all that has landed in ``landing_dir``."""
     star = LiveStar(spark, path)
     run_batches(landing_stream(spark, landing_dir, files_per_batch), star.add, checkpoint)
