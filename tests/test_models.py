@@ -5,7 +5,7 @@ import pytest
 from parcelstar.plans import models
 
 
-@pytest.mark.parametrize("rows", [models.spatial_clusters])
+@pytest.mark.parametrize("rows", [models.spatial_clusters, models.model_rows])
 def test_models_read_only_their_columns(spark, sf001, rows, capsys):
     rows(spark, sf001).explain("formatted")
     plan = capsys.readouterr().out
