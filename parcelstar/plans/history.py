@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from parcelstar.functions import md5_key
 from parcelstar.operators import attach_key, dense_index, latest_per_key, null_safe_condition
 from parcelstar.plans.snapshot import clean, cleaned_records
-from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, publish_star
+from parcelstar.plans.star import FULL_DIMENSIONS, Star, build_full_star, full_star, publish_star
 from parcelstar.session import checkpoint_root, input_tag, warehouse_root
 from parcelstar.sources.keyed_table import KeyedTable
 from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA, SOURCE_ORDER, property_records, read_table
@@ -260,7 +260,7 @@ def apply_retractions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove location members of retracted ZIP codes and every fact row pointing at them,
     publishing new snapshots of the location dimension and the fact. Keys are unchanged."""
-    star = build_full_star(cleaned_records(property_records(spark, tables_dir)))
+    star = full_star(spark, tables_dir)
     zips = read_table(spark, tables_dir, "retractions").where(F.col("scope") == "zipCode") \
         .select(F.col("value").alias("zipCode")).distinct()
     loc = star.keyed_dims["location_dim"]

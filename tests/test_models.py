@@ -3,6 +3,8 @@
 import pytest
 
 from parcelstar.plans import models
+from parcelstar.plans.star import star_records
+from parcelstar.sources.tables import property_records
 
 
 @pytest.mark.parametrize("rows", [models.spatial_clusters, models.model_rows])
@@ -10,3 +12,12 @@ def test_models_read_only_their_columns(spark, sf001, rows, capsys):
     rows(spark, sf001).explain("formatted")
     plan = capsys.readouterr().out
     assert "latitude" in plan and "legalDescription" not in plan and "formattedAddress" not in plan
+
+
+def test_star_records_keep_measured_tax_years(spark, sf001):
+    records = property_records(spark, sf001)
+    kept = star_records(records)
+    assert "assessorID" not in kept.columns
+    years = {y for r in kept.select("taxAssessment", "propertyTaxes").collect() for taxes in r if taxes for y in taxes}
+    assert years == {"2021", "2022", "2023"}
+    assert kept.where("taxAssessment IS NULL").count() == records.where("taxAssessment IS NULL").count()
