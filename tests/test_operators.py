@@ -91,3 +91,11 @@ def test_connected_components_match_union_find(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "src string, dst string"))
     assert {r.node: r.component for r in got.collect()} == want
+
+
+def test_numbering_reads_only_the_columns_asked_for(spark, capsys):
+    df = spark.createDataFrame([(2, "b"), (1, "a")], "place long, carried string")
+    numbered = dense_index(df, ["place"], "n", carry=["carried"])
+    assert sorted(map(tuple, numbered.collect())) == [("a", 1, 1), ("b", 2, 2)]
+    numbered.select("n").explain("formatted")
+    assert "carried" not in capsys.readouterr().out
