@@ -3,7 +3,9 @@
 import pytest
 
 from parcelstar.plans import models
-from parcelstar.plans.star import star_records
+from parcelstar.plans.integrity import star_invariants
+from parcelstar.plans.snapshot import cleaned_records
+from parcelstar.plans.star import star_records, star_rows, tax_measures
 from parcelstar.sources.tables import property_records
 
 
@@ -21,3 +23,17 @@ def test_star_records_keep_measured_tax_years(spark, sf001):
     years = {y for r in kept.select("taxAssessment", "propertyTaxes").collect() for taxes in r if taxes for y in taxes}
     assert years == {"2021", "2022", "2023"}
     assert kept.where("taxAssessment IS NULL").count() == records.where("taxAssessment IS NULL").count()
+
+
+def test_star_rows_hold_only_what_the_star_uses(spark, sf001):
+    rows = star_rows(property_records(spark, sf001))
+    expected = cleaned_records(property_records(spark, sf001)).withColumns(tax_measures())
+    assert not {"taxAssessment", "owner", "lastSaleDate", "yearBuilt"} & set(rows.columns)
+    columns = [c for c in rows.columns if c != "src_ord"]
+    assert rows.select(columns).exceptAll(expected.select(columns)).isEmpty() and rows.count() == expected.count()
+
+
+def test_star_checks_read_a_stored_fact(spark, sf001, capsys):
+    star_invariants(spark, sf001).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "lastSalePrice" not in plan and "md5" in plan and "_dim_" not in plan
