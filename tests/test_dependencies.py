@@ -52,3 +52,12 @@ def test_place_columns(spark, sf001):
     assert got == _all_rules(list(latest.values()), dependencies.PLACE_COLUMNS) and got
     breakers = Warehouse.default(spark, "dependencies").read("rule_breakers")
     assert breakers.count() == sum(v for _, v in got.values())
+
+
+def test_rules_are_judged_alike_however_rows_are_brought_together(spark):
+    rows = [(f"z{i % 7}" if i % 5 else None, f"c{i % 3}", f"s{i % 2}" if i % 11 else None, 1 + i % 2) for i in range(60)]
+    distinct = spark.createDataFrame(rows, "zip string, city string, state string, n long")
+    rules = [(left, right) for left in [("zip",), ("city",), ("city", "zip")] for right in ("zip", "city", "state") if right not in left]
+    by_rule = dependencies._judged(distinct, rules, lambda rule: None)
+    assert len(by_rule) == len(rules)
+    assert by_rule == dependencies._judged(distinct, rules, lambda rule: rule[0][0]) == dependencies._judged(distinct, rules, lambda rule: rule[0][-1])
