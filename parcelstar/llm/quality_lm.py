@@ -211,17 +211,14 @@ class Judge:
         return self._verdict(self._model.surprise(text), lang)
 
     def _verdict(self, found: F.Column, lang: F.Column) -> F.Column:
-        bands = self._bands
-
-        def judge(found: pa.Array, langs: pa.Array) -> pa.Array:
-            total, size = (found.field(name).to_numpy() for name in ("total", "size"))
-            langs = langs.to_pylist()
-            band = np.array([bands.get(x, (-np.inf, 0.0, np.inf)) for x in langs]).reshape(-1, 3)
-            settled = (total + PRIOR_BYTES * band[:, 1]) / (size + PRIOR_BYTES)
-            return pa.StructArray.from_arrays([pa.array(total / np.maximum(size, 1)), pa.array((settled >= band[:, 0]) & (settled <= band[:, 2])),
-                                               pa.array([x in bands for x in langs], pa.bool_())], ["surprise", "kept", "judged"])
-
-        return F.arrow_udf(judge, "surprise double, kept boolean, judged boolean")(found, lang)
+        # Without Python: a second Python step would need a second worker in every task.
+        known = [F.lit(x) for name, band in self._bands.items() if name is not None for x in (name, list(band))]
+        band = F.try_element_at(F.create_map(*known), lang) if known else F.lit(None).cast("array<double>")
+        if None in self._bands:
+            band = F.when(lang.isNull(), F.lit(list(self._bands[None]))).otherwise(band)
+        settled = (found["total"] + PRIOR_BYTES * band[1]) / (found["size"] + PRIOR_BYTES)
+        return F.struct((found["total"] / F.greatest(found["size"], F.lit(1))).alias("surprise"),
+                        F.coalesce((settled >= band[0]) & (settled <= band[2]), F.lit(True)).alias("kept"), band.isNotNull().alias("judged"))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Judge:
