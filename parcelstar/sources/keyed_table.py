@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstar.session import checkpoint_root
+from parcelstar.llm.tables import save
 
 
 @dataclass
@@ -67,8 +67,7 @@ class KeyedTable:
     def merge(self, version: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int]:
         """Merge ``rows`` as number ``version`` and return the buckets that changed. ``combine`` makes the new
         rows of some keys out of all their stored and added ones."""
-        checkpoint_root(self.spark)
-        added = rows.select(*self.schema.names).checkpoint()
+        added = save(rows.select(*self.schema.names), "added-rows")
         touched = sorted(r[0] for r in added.select(self._bucket()).distinct().collect())  # as many as there are buckets at most
         if touched:
             self.replace(version, touched, combine(self.read(version, touched).unionByName(added)))

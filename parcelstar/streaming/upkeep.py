@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelstar.functions import md5_key
-from parcelstar.operators import attach_key, dense_index, latest_per_key, null_safe_condition
+from parcelstar.llm.tables import save
+from parcelstar.operators import attach_key, dense_index, latest_per_key
 from parcelstar.plans.snapshot import clean
-from parcelstar.plans.star import FULL_DIMENSIONS, FULL_FACT_COLUMNS, dimension_output, tax_measures
+from parcelstar.plans.star import FULL_DIMENSIONS, FULL_FACT_COLUMNS, dimension_output, star_columns
 from parcelstar.sources.keyed_table import KeyedTable
 from parcelstar.sources.tables import PROPERTY_RECORDS_SCHEMA, SOURCE_ORDER
 from parcelstar.streaming.ingest import landing_stream, run_batches
@@ -47,24 +48,27 @@ class LiveStar:
         return (rows if before is None else rows.where(F.col("batch_id") < before)).select(*schema.names)
 
     def _add_members(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Keys of the members that ``rows`` have. The dimension grows with every batch, so it is looked up once,
+        by the distinct members of this one."""
         columns, key = FULL_DIMENSIONS[name]
         known = self.members(name, batch_id)
         last = known.agg(F.max(key)).first()[0] or 0
-        met = rows.groupBy(*columns).agg(F.min(F.struct(*SOURCE_ORDER)).alias("_first")).select(*columns, "_first.*")
-        theirs = known.select(*[F.col(c).alias(f"_known_{c}") for c in columns])
-        new = met.join(theirs, null_safe_condition(met, theirs, [(c, f"_known_{c}") for c in columns]), "left_anti")
-        dense_index(new, SOURCE_ORDER, "_n", carry=columns).select(*columns, (F.col("_n") + last).cast("int").alias(key)) \
-            .write.mode("overwrite").parquet(f"{self._path}/{name}/batch_id={batch_id}")
-        return self.members(name, batch_id + 1)
+        met = rows.groupBy(*columns).agg(F.min(F.struct(*SOURCE_ORDER)).alias("_first"))
+        met = save(attach_key(met, known, columns, key), "members-met")
+        new = dense_index(met.where(F.col(key).isNull()).select(*columns, "_first.*"), SOURCE_ORDER, "_n", carry=columns) \
+            .select(*columns, (F.col("_n") + last).cast("int").alias(key))
+        path = f"{self._path}/{name}/batch_id={batch_id}"
+        new.write.mode("overwrite").parquet(path)
+        return met.where(F.col(key).isNotNull()).select(*columns, key).unionByName(self._spark.read.schema(new.schema).parquet(path))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a batch of delivered records; a repeated batch changes nothing."""
-        rows = clean(latest_per_key(batch, "id", SOURCE_ORDER)).withColumn("dated", F.col("sale_ts").isNotNull()).checkpoint()
+        rows = save(latest_per_key(star_columns(batch), "id", SOURCE_ORDER).withColumn("dated", F.col("sale_ts").isNotNull()), "batch-rows")
         dated, undated = rows.where("dated"), rows.where("NOT dated")
         for name, (columns, key) in FULL_DIMENSIONS.items():
             dated = attach_key(dated, self._add_members(name, rows.where("dated"), batch_id), columns, key)
         # A property whose latest record has no sale date leaves the fact, so that record is kept too.
-        both = dated.unionByName(undated, allowMissingColumns=True).withColumns({"property": F.col("id"), **tax_measures()})
+        both = dated.unionByName(undated, allowMissingColumns=True).withColumn("property", F.col("id"))
         self._fact.merge(batch_id, both.withColumn("id", md5_key("property")), lambda r: latest_per_key(r, "property", SOURCE_ORDER))
 
     def fact(self) -> DataFrame:

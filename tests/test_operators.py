@@ -99,3 +99,9 @@ def test_numbering_reads_only_the_columns_asked_for(spark, capsys):
     assert sorted(map(tuple, numbered.collect())) == [("a", 1, 1), ("b", 2, 2)]
     numbered.select("n").explain("formatted")
     assert "carried" not in capsys.readouterr().out
+
+
+def test_numbering_few_rows_takes_few_tasks(spark):
+    numbered = dense_index(spark.range(100), ["id"], "n")
+    assert len(numbered.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.n for r in numbered.orderBy("id").collect()] == list(range(1, 101))

@@ -84,6 +84,22 @@ def test_star_keeps_its_keys(spark, sf001, parts, tmp_path):
     assert _same(joined.select(*columns), rows.select(*columns))
 
 
+def test_batch_meets_only_its_own_members(spark, parts, tmp_path, monkeypatch):
+    """However large the dimensions are, a batch's rows are joined with the members that they have."""
+    sizes, attach = [], upkeep.attach_key
+
+    def measured(rows, members, columns, key):
+        if "dated" in rows.columns:
+            sizes.append((rows.select(*columns).distinct().count(), members.count()))
+        return attach(rows, members, columns, key)
+
+    monkeypatch.setattr(upkeep, "attach_key", measured)
+    live = upkeep.LiveStar(spark, f"{tmp_path}/star")
+    for batch_id, part in enumerate(parts[:2]):
+        live.add(part, batch_id)
+    assert len(sizes) == 2 * len(star.FULL_DIMENSIONS) and all(held == members for held, members in sizes)
+
+
 def test_history_in_parts_and_any_order(spark, sf001, parts, tmp_path):
     whole = history.history_versions(property_records(spark, sf001))
     table = history.HistoryTable(spark, f"{tmp_path}/history")
